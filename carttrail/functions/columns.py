@@ -60,4 +60,5 @@ def utc_day_start(day: str) -> Column:
 
 def half_even_text(c: str | Column, places: int) -> Column:
     """Decimal text with exactly ``places`` decimals, rounded half to even."""
-    return F.format_string(f"%.{places}f", F.bround(col_(c).cast("decimal(38,10)"), places))
+    rounded = F.bround(col_(c).cast("decimal(38,10)"), places)
+    return rounded.cast(f"decimal(38,{places})").cast("string")

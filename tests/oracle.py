@@ -23,6 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -60,7 +62,7 @@ def assert_matches(df, data_dir: str, sql: str, tol: float = 1e-9, row_limit: in
     got_cols = [c.lower() for c in df.columns]
     assert got_cols == exp_cols, f"columns differ: {got_cols} vs {exp_cols}"
     exp_rows = sorted((tuple(_norm(v) for v in r) for r in expected.fetchall()), key=_key)
-    got_rows = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    got_rows = sorted((tuple(_norm(v) for v in tuple(r)) for r in df.collect()), key=_key)
     assert len(got_rows) == len(exp_rows), f"row counts differ: {len(got_rows)} vs {len(exp_rows)}"
     bad = [(g, e) for g, e in zip(got_rows, exp_rows) if not _close(g, e, tol)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:row_limit]}"
