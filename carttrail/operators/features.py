@@ -89,6 +89,17 @@ def session_features(events: DataFrame, mode: str = "clean") -> DataFrame:
     return agg.select(_ordered(agg, with_label=False))
 
 
+def serving_features(events: DataFrame) -> DataFrame:
+    """Serving features over whole sessions plus the type of each session's last row.
+
+    One aggregation gives both, so scoring a session table needs no join.
+    """
+    rows = events.filter(has_session())
+    agg = rows.groupBy(SESSION).agg(*feature_aggregates(F.lit(True)),
+                                    F.max_by("event_type", "event_id").alias("last_event_type"))
+    return agg.select(*_ordered(agg, with_label=False), "last_event_type")
+
+
 def session_features_legacy(events: DataFrame, head: int = 2_000_000) -> DataFrame:
     """The row-wise trainer's definition over the ``head`` first events.
 

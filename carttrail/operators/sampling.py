@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carttrail.functions.ranking import first_n
 
 
+def _hash(key: str, salt: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(f"{salt}:{seed}"), F.col(key))
+
+
 def _hashed(df: DataFrame, key: str, label: str, salt: str, seed: int) -> DataFrame:
-    return df.select(key, F.col(label).cast("int").alias(label),
-                     F.xxhash64(F.lit(f"{salt}:{seed}"), F.col(key)).alias("_h"))
+    return df.select(key, F.col(label).cast("int").alias(label), _hash(key, salt, seed).alias("_h"))
 
 
 def _label_counts(base: DataFrame, label: str) -> dict[int, int]:
@@ -26,21 +29,21 @@ def _label_counts(base: DataFrame, label: str) -> dict[int, int]:
     return {r[label]: r["count"] for r in base.groupBy(label).count().collect()}
 
 
-def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     key: str = "user_session", label: str = "label") -> DataFrame:
-    """Assign every row to 'train' or 'test'; per label, round(test_size * m) go to test."""
-    base = _hashed(features, key, label, "split", seed).persist()
+def add_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
+              key: str = "user_session", label: str = "label") -> DataFrame:
+    """Add ``split`` ('train' or 'test'); per label, round(test_size * m) rows go to test."""
+    base = _hashed(df, key, label, "split", seed).persist()
     test = F.lit(False)
     for value, m in sorted(_label_counts(base, label).items(), key=lambda kv: str(kv[0])):
         k = int(math.floor(test_size * m + 0.5))
         in_class = F.col(label) == F.lit(value) if value is not None else F.col(label).isNull()
-        chosen = first_n(base.filter(in_class), "_h", key, k)
-        test = test | (in_class & chosen)
-    return base.select(key, label, F.when(test, "test").otherwise("train").alias("split"))
+        test = test | (in_class & first_n(base.filter(in_class), "_h", key, k))
+    return (df.withColumn("_h", _hash(key, "split", seed))
+            .withColumn("split", F.when(test, "test").otherwise("train")).drop("_h"))
 
 
-def balanced_sample(df: DataFrame, seed: int = 42, key: str = "user_session",
-                    label: str = "label") -> DataFrame:
+def balanced_rows(df: DataFrame, seed: int = 42, key: str = "user_session",
+                  label: str = "label") -> DataFrame:
     """Every row of the smaller class plus as many distinct rows of the larger class."""
     base = _hashed(df, key, label, "balance", seed).persist()
     counts = _label_counts(base, label)
@@ -51,4 +54,18 @@ def balanced_sample(df: DataFrame, seed: int = 42, key: str = "user_session",
         larger, k = (1, neg) if pos > neg else (0, pos)
         in_larger = F.col(label) == F.lit(larger)
         keep = ~in_larger | (in_larger & first_n(base.filter(in_larger), "_h", key, k))
-    return base.filter(keep & F.col(label).isin(0, 1)).select(key, label)
+    keep = keep & F.col(label).isin(0, 1)
+    return df.withColumn("_h", _hash(key, "balance", seed)).filter(keep).drop("_h")
+
+
+def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42,
+                     key: str = "user_session", label: str = "label") -> DataFrame:
+    """(key, label, split) for every row of the feature table."""
+    return add_split(features, test_size, seed, key, label).select(
+        key, F.col(label).cast("int").alias(label), "split")
+
+
+def balanced_sample(df: DataFrame, seed: int = 42, key: str = "user_session",
+                    label: str = "label") -> DataFrame:
+    """(key, label) of the class-balanced sample."""
+    return balanced_rows(df, seed, key, label).select(key, F.col(label).cast("int").alias(label))
