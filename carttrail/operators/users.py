@@ -58,8 +58,19 @@ def _rate(num: str, den: str) -> Column:
     return F.coalesce(F.round(r, 5), F.lit(0.0))
 
 
-def user_profile(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    """One row per user with a window row: every aggregate profile column and is_churn."""
+def window_rows(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
+    """Only the observation-window rows, as a plain comparison Parquet can push down."""
+    return events.filter(F.col("event_time") < _cutoff(end))
+
+
+def user_profile(events: DataFrame, end: str = DEFAULT_END, with_churn: bool = True) -> DataFrame:
+    """One row per user with a window row: every aggregate profile column and is_churn.
+
+    Without the churn label only window rows are needed, so they are filtered
+    at the scan and row groups after the cutoff are skipped.
+    """
+    if not with_churn:
+        events = window_rows(events, end)
     w = in_window(end)
     price = F.col("price")
     day = F.to_date("event_time")
@@ -111,27 +122,27 @@ def user_profile(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
 
 
 def user_funnel(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    return user_profile(events, end).select(
+    return user_profile(events, end, with_churn=False).select(
         "user_id", "total_events", "view_count", "cart_count", "purchase_count",
         "view_to_cart_rate", "view_to_purchase_rate", "cart_to_purchase_rate")
 
 
 def user_diversity(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    return user_profile(events, end).select(
+    return user_profile(events, end, with_churn=False).select(
         "user_id", "unique_products", "unique_categories", "unique_brands")
 
 
 def user_spend(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    return user_profile(events, end).select("user_id", "avg_price", "total_spend")
+    return user_profile(events, end, with_churn=False).select("user_id", "avg_price", "total_spend")
 
 
 def user_engagement(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    return user_profile(events, end).select(
+    return user_profile(events, end, with_churn=False).select(
         "user_id", "n_sessions", "avg_events_per_session", "recency_days", "active_days")
 
 
 def user_time_profile(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
-    return user_profile(events, end).select("user_id", "weekend_ratio", "night_ratio")
+    return user_profile(events, end, with_churn=False).select("user_id", "weekend_ratio", "night_ratio")
 
 
 def churn_labels(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
@@ -145,7 +156,7 @@ def user_top_category(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
     second aggregation keeps one partial row per user and partition.
     """
     cat = non_blank("category_code")
-    counts = (events.filter(in_window(end))
+    counts = (window_rows(events, end)
               .groupBy("user_id", cat.alias("cat"))
               .agg(F.count(F.lit(1)).alias("cnt")))
     best = F.struct(F.col("cat").isNull(), -F.col("cnt"), F.col("cat"))

@@ -41,11 +41,11 @@ def churn_labels(spark: SparkSession, data_dir: str, end: str = END) -> DataFram
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, end: str = END) -> DataFrame:
-    return users.rfm_scores(users.user_profile(load_events(spark, data_dir), end))
+    return users.rfm_scores(users.user_profile(load_events(spark, data_dir), end, with_churn=False))
 
 
 def user_segments(spark: SparkSession, data_dir: str, end: str = END) -> DataFrame:
-    return users.user_segments(users.user_profile(load_events(spark, data_dir), end))
+    return users.user_segments(users.user_profile(load_events(spark, data_dir), end, with_churn=False))
 
 
 def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,

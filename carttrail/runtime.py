@@ -24,6 +24,11 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "carttrail.work.dir"
 
+# Layout version of everything under the work folder (tables, bundles, stream
+# checkpoints).  A change to a stream's state or a stored format bumps it, so
+# a new release never resumes from an incompatible checkpoint.
+LAYOUT_VERSION = "v1"
+
 _local_fallback: dict[str, str] = {}
 
 
@@ -77,7 +82,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         else:
             raise RuntimeError(
                 f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-    return "/".join([base.rstrip("/"), *parts])
+    return "/".join([base.rstrip("/"), LAYOUT_VERSION, *parts])
 
 
 def input_key(path: str) -> str:

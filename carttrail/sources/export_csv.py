@@ -129,3 +129,35 @@ def write_ingested(events: DataFrame, quarantine: DataFrame, output: str) -> Non
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     events.write.mode("overwrite").partitionBy("file_name").parquet(f"{output}/events")
     quarantine.write.mode("overwrite").partitionBy("file_name").parquet(f"{output}/quarantine")
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Land raw CSV files as ``(file_name, line_no, line)`` rows, numbering lines exactly.
+
+    Files are read as text and may be split across tasks.  Each split knows its
+    file and start offset; rows keep file order inside a split, so a line's
+    number is the line count of the earlier splits of its file (one small row
+    per split) plus its position in its own split.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"))
+    local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
+    blocks = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
+    # One row per file split, so this window is small.
+    before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_block")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("file_name", "_block", "_first",
+                            F.coalesce(before, F.lit(0)).alias("_before"))
+    n_blocks = blocks.count()
+    small = F.broadcast(offsets) if n_blocks <= MAX_BROADCAST_FILES else offsets
+    numbered = raw.withColumn("_local", local).join(small, ["file_name", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_local") - F.col("_first") + F.lit(1)).alias("line_no"),
+        "line")

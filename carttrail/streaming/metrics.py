@@ -94,13 +94,18 @@ def current_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 
 def live_metrics_refresh(spark: SparkSession, data_dir: str, as_of=None,
-                         output: str | None = None) -> DataFrame:
-    """Keep the metric table current from ``score_log``; return the table after the log is read."""
+                         output: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Keep the metric table current from ``score_log``; return the table after the log is read.
+
+    Production runs use ``trigger={"processingTime": "3 seconds"}`` and keep
+    going; the default ``availableNow`` reads what is there and stops.
+    """
     use_utc(spark)
     out = output or work_dir(spark, "live_metrics", input_key(data_dir))
     initial = read_table(spark, data_dir, "stream_metrics")
     stream = read_table_stream(spark, data_dir, "score_log")
-    run_to_end(start_metrics_refresh(stream, table_path(data_dir, "score_log"), initial, out, as_of))
+    run_to_end(start_metrics_refresh(stream, table_path(data_dir, "score_log"), initial, out, as_of,
+                                     trigger))
     return current_metrics(spark, out)
 
 

@@ -106,3 +106,21 @@ def test_encode_round_trip(spark):
     assert back[13] == {"event_time": None, "event_type": None, "product_id": "", "category_code": "",
                         "brand": "", "price": 0.0, "user_id": "9", "user_session": None}
     assert back[1]["event_time"] == "2019-10-01 00:00:00" and back[1]["product_id"] == "101"
+
+
+def test_reading_files_numbers_lines_across_splits(spark, tmp_path):
+    from carttrail.sources.export_csv import read_export_files
+
+    (tmp_path / "a.csv").write_text("\n".join(f"line {i} of a" for i in range(1, 401)) + "\n")
+    (tmp_path / "b.csv").write_text("\r\n".join(f"b{i}" for i in range(1, 51)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        df = read_export_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 2
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    a = {r["line_no"]: r["line"] for r in rows if r["file_name"] == "a.csv"}
+    b = {r["line_no"]: r["line"] for r in rows if r["file_name"] == "b.csv"}
+    assert a == {i: f"line {i} of a" for i in range(1, 401)}
+    assert b == {i: f"b{i}" for i in range(1, 51)}
