@@ -4,10 +4,10 @@
 for a large ``n`` all funnel a whole table through a single task.  The helpers
 here keep the work distributed:
 
-* :func:`nth_smallest` narrows a value range with bounded histograms
-  (at most ``buckets`` rows reach the driver per pass) until the range holds a
-  single value.  A few filtered scans find any exact order statistic; ties are
-  fine.
+* :func:`nth_smallest` starts from an approximate-quantile range and narrows
+  it with bounded histograms (at most ``buckets`` rows reach the driver per
+  pass) until the range holds a single value.  A few filtered scans find any
+  exact order statistic; ties are fine.
 * :func:`first_n` turns that into an exact "n smallest rows" predicate, breaking
   ties on a second column.
 * :func:`global_rank` and :func:`running_sum_before` sort once with range
@@ -32,24 +32,47 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _start_range(rows: DataFrame, k: int, n: int, accuracy: int = 10_000):
+    """A value range [lo, hi] holding rank k, and the count of rows below lo.
+
+    Approximate quantiles around k / n (rank error at most n / accuracy) give a
+    narrow candidate range in one pass; one exact count confirms it.  When the
+    check fails the whole value range is used.
+    """
+    eps = 2.0 / accuracy
+    q_lo, q_hi = max(0.0, k / n - eps), min(1.0, (k + 1) / n + eps)
+    approx = rows.agg(F.percentile_approx("_x", [q_lo, q_hi], accuracy).alias("q"),
+                      F.min("_x").alias("mn"), F.max("_x").alias("mx")).first()
+    lo, hi = approx["q"][0], approx["q"][1]
+    if q_lo == 0.0:
+        lo = approx["mn"]
+    if q_hi == 1.0:
+        hi = approx["mx"]
+    check = rows.agg(F.count_if(F.col("_x") < F.lit(lo)).alias("below"),
+                     F.count_if(F.col("_x") <= F.lit(hi)).alias("upto")).first()
+    if check["below"] <= k < check["upto"]:
+        return lo, hi, check["below"]
+    return approx["mn"], approx["mx"], 0
+
+
 def nth_smallest(df: DataFrame, value: str | Column, k: int,
                  buckets: int = HISTOGRAM_BUCKETS):
     """Value at 0-based rank ``k`` of the non-NULL values of a numeric column.
 
-    Each pass groups the rows of the current range into ``buckets`` equal-width
-    buckets carrying their exact min and max, picks the bucket holding rank
-    ``k`` and continues inside it.  The loop ends when a range holds one
-    distinct value.  Returns None when there are at most ``k`` values.
+    A sketch pass narrows the search to a small value range (see
+    ``_start_range``).  Each further pass groups the rows of the current range
+    into ``buckets`` equal-width buckets carrying their exact min and max,
+    picks the bucket holding rank ``k`` and continues inside it, until a range
+    holds one distinct value.  Returns None when there are at most ``k`` values.
     """
     x = _c(value)
     rows = df.select(x.alias("_x")).filter(F.col("_x").isNotNull())
     if rows.schema["_x"].dataType.typeName() in ("double", "float"):
         rows = rows.filter(~F.isnan("_x"))
-    stats = rows.agg(F.count("*").alias("n"), F.min("_x").alias("lo"),
-                     F.max("_x").alias("hi")).first()
-    if stats["n"] is None or stats["n"] <= k or k < 0:
+    n = rows.count()
+    if n <= k or k < 0:
         return None
-    lo, hi, before = stats["lo"], stats["hi"], 0
+    lo, hi, before = _start_range(rows, k, n)
     while lo != hi:
         span = float(hi) - float(lo)
         in_range = rows.filter((F.col("_x") >= F.lit(lo)) & (F.col("_x") <= F.lit(hi)))
@@ -67,7 +90,7 @@ def nth_smallest(df: DataFrame, value: str | Column, k: int,
                 lo, hi = r["lo"], r["hi"]
                 break
             before += r["n"]
-        else:  # pragma: no cover - the counts always cover rank k
+        else:
             raise RuntimeError("histogram did not cover the requested rank")
     return lo
 

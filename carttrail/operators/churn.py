@@ -22,7 +22,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carttrail.operators.models import positive_probability
+from carttrail.operators.models import canonical_layout, positive_probability
 from carttrail.operators.users import CHURN_FEATURES
 
 MAX_CATEGORIES = 256
@@ -46,7 +46,7 @@ def _numeric(df: DataFrame) -> DataFrame:
 
 def fit_churn(train: DataFrame, label: str = "is_churn") -> ChurnModel:
     """Fit the churn pipeline (category indexer, assembler, boosted trees)."""
-    data = _numeric(train).withColumn("_label", F.col(label).cast("double"))
+    data = _numeric(canonical_layout(train, "user_id")).withColumn("_label", F.col(label).cast("double"))
     n_cats = data.select("_x_cat").distinct().count()
     indexer = StringIndexer(inputCol="_x_cat", outputCol="_x_cat_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")

@@ -56,3 +56,13 @@ def test_running_sum_before_matches_prefix_sums(data):
         expected[r[0]] = acc
         acc += r[2]
     assert got == expected
+
+
+def test_nth_smallest_on_constant_and_skewed_columns(spark):
+    const = spark.createDataFrame([(5.0,)] * 50, "x double")
+    assert nth_smallest(const, "x", 0) == 5.0 and nth_smallest(const, "x", 49) == 5.0
+    skewed_rows = [(0,)] * 900 + [(i,) for i in range(1, 101)]
+    skewed = spark.createDataFrame(skewed_rows, "x long")
+    xs = sorted(r[0] for r in skewed_rows)
+    for k in [0, 899, 900, 950, 999]:
+        assert nth_smallest(skewed, "x", k) == xs[k]
