@@ -75,3 +75,13 @@ def test_hot_session_plans_without_collect_set(spark):
     ev = events_df(spark, EDGE_ROWS)
     plan = session_features(ev, "clean")._jdf.queryExecution().executedPlan().toString()
     assert "collect_set" not in plan
+
+
+def test_label_join_equals_fused_aggregation(spark):
+    from carttrail.operators.features import attach_label
+
+    ev = events_df(spark, EDGE_ROWS)
+    fused = _as_dict(session_features(ev, "clean"), True)
+    unlabeled = session_features(ev, "clean").drop("label")
+    joined = _as_dict(attach_label(unlabeled, session_labels(ev)), True)
+    assert joined == fused

@@ -88,3 +88,33 @@ def test_microbatch_features_group_by_session(spark, sf001):
     df = features.microbatch_session_features(spark, sf001, output=out)
     assert df.select("batch_id", "user_session").distinct().count() == df.count()
     assert df.filter("n < 1 OR cr > 1").count() == 0
+
+
+def test_incremental_metrics_over_two_arrivals_equal_batch(spark):
+    from carttrail.sources.tables import SCORE_LOG_SCHEMA
+    from tests.helpers import score_log_df
+    from tests.test_dashboard_fixture import ROWS
+
+    src = tempfile.mkdtemp(prefix="logsrc-")
+    out = tempfile.mkdtemp(prefix="logout-")
+    initial = spark.createDataFrame([("legacy_qps", "n/a", None)],
+                                    "metric_key string, metric_value string, updated_at timestamp")
+
+    def run():
+        stream = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(os.path.join(src, "*"))
+        run_to_end(metrics.start_new_sessions(stream, out))
+        stream = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(os.path.join(src, "*"))
+        run_to_end(metrics.start_metrics_refresh(stream, initial, out))
+
+    score_log_df(spark, ROWS[:3]).write.parquet(os.path.join(src, "part1"))
+    run()
+    score_log_df(spark, ROWS[3:]).write.parquet(os.path.join(src, "part2"))
+    run()
+    got = metrics.snapshot_from(spark, out).first().asDict(recursive=True)
+    expected = dash.dashboard_snapshot(score_log_df(spark, ROWS)).first().asDict(recursive=True)
+    assert got == expected
+    table = {r["metric_key"]: r["metric_value"] for r in metrics.current_metrics(spark, out).collect()}
+    assert table["total_sessions"] == "3" and table["high_prob_pct"] == "133.3"
+    assert table["legacy_qps"] == "n/a"
+    totals = metrics.log_totals_from(spark, out).first()
+    assert tuple(totals) == (6, 1, 3)
