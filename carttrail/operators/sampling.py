@@ -38,6 +38,7 @@ def add_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
         k = int(math.floor(test_size * m + 0.5))
         in_class = F.col(label) == F.lit(value) if value is not None else F.col(label).isNull()
         test = test | (in_class & first_n(base.filter(in_class), "_h", key, k))
+    base.unpersist()  # the cut is now a predicate on literal values
     return (df.withColumn("_h", _hash(key, "split", seed))
             .withColumn("split", F.when(test, "test").otherwise("train")).drop("_h"))
 
@@ -55,6 +56,7 @@ def balanced_rows(df: DataFrame, seed: int = 42, key: str = "user_session",
         in_larger = F.col(label) == F.lit(larger)
         keep = ~in_larger | (in_larger & first_n(base.filter(in_larger), "_h", key, k))
     keep = keep & F.col(label).isin(0, 1)
+    base.unpersist()  # the cut is now a predicate on literal values
     return df.withColumn("_h", _hash(key, "balance", seed)).filter(keep).drop("_h")
 
 
