@@ -33,23 +33,32 @@ def _fingerprint(table: DataFrame) -> str:
 def ensure_churn_model(spark: SparkSession, data_dir: str, end: str = END):
     """Load the saved churn model of this data and cutoff, fitting and saving it when missing.
 
-    Returns (model, user table, held-out AUC or None).
+    Models are saved into a new folder and recorded as complete afterwards, so
+    an interrupted save is never loaded.  Returns (model, user table, held-out
+    AUC or None).
     """
     table = _user_table(spark, data_dir, end)
-    path = work_dir(spark, "churn_model", f"{input_key(data_dir)}-{end}-{_fingerprint(table)}")
+    root = work_dir(spark, "churn_model", f"{input_key(data_dir)}-{end}-{_fingerprint(table)}")
     try:
+        names = sorted(r[0] for r in spark.read.text(f"{root}/complete").collect())
+    except Exception:  # not trained yet for this data
+        names = []
+    if names:
+        path = f"{root}/{names[0]}"
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         model = churn.ChurnModel(PipelineModel.load(f"{path}/pipeline"), meta["baselines"])
         return model, table, meta.get("test_auc")
-    except Exception:  # not trained yet for this data
-        pass
     split = add_split(table, 0.2, 42, key="user_id", label="is_churn")
     model = churn.fit_churn(split.filter("split = 'train'"))
     test = churn.churn_probability(model, split.filter("split = 'test'"), "p")
     _, _, auc = roc_auc_value(test, "p", "is_churn")
-    model.pipeline.write().save(f"{path}/pipeline")
+    name = fresh_name("r")
+    model.pipeline.write().save(f"{root}/{name}/pipeline")
     meta = {"baselines": model.baselines, "test_auc": auc, "end": end}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
+        .write.text(f"{root}/{name}/meta")
+    spark.createDataFrame([(name,)], "value string").coalesce(1) \
+        .write.mode("append").text(f"{root}/complete")
     return model, table, auc
 
 
