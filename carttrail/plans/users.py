@@ -57,7 +57,7 @@ def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,
     """
     out = output or work_dir(spark, "user_features", input_key(data_dir))
     table = users.user_feature_table(load_events(spark, data_dir), end)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    table.write.mode("overwrite").partitionBy("feature_dt").parquet(out)
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feature_dt").parquet(out))
     stored = spark.read.parquet(out).filter(F.col("feature_dt") == F.to_date(F.lit(end)))
     return stored.select(*table.columns)

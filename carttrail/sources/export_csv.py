@@ -125,10 +125,9 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_ingested(events: DataFrame, quarantine: DataFrame, output: str) -> None:
     """Write both tables partitioned by file; a rerun of a file replaces its partitions."""
-    spark = events.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    events.write.mode("overwrite").partitionBy("file_name").parquet(f"{output}/events")
-    quarantine.write.mode("overwrite").partitionBy("file_name").parquet(f"{output}/quarantine")
+    for table, name in ((events, "events"), (quarantine, "quarantine")):
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(f"{output}/{name}"))
 
 
 def read_export_files(spark, path: str) -> DataFrame:
