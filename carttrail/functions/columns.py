@@ -62,3 +62,13 @@ def half_even_text(c: str | Column, places: int) -> Column:
     """Decimal text with exactly ``places`` decimals, rounded half to even."""
     rounded = F.bround(col_(c).cast("decimal(38,10)"), places)
     return rounded.cast(f"decimal(38,{places})").cast("string")
+
+
+EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_event_time(c: str | Column) -> Column:
+    """Event time from text such as '2019-10-01 00:00:00 UTC': the first 19
+    characters parsed as yyyy-MM-dd HH:mm:ss in the session zone (UTC), NULL
+    when they do not parse."""
+    return F.try_to_timestamp(F.substring(col_(c), 1, 19), F.lit(EVENT_TIME_FORMAT))

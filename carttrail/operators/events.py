@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carttrail.functions.columns import has_session, is_type
 from carttrail.functions.ranking import first_n
 
 EVENT_COLUMNS = [
@@ -26,6 +27,21 @@ def clean_events(events: DataFrame) -> DataFrame:
         "user_id", "user_session")
 
 
+def drop_sessionless(events: DataFrame) -> DataFrame:
+    """Events whose session id is neither NULL nor empty."""
+    return events.filter(has_session())
+
+
+def split_purchases(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(behaviour rows, purchase rows): purchases feed labels only.
+
+    A NULL event type lands on neither side.
+    """
+    behaviour = events.filter(F.col("event_type").isNotNull() & ~is_type("purchase"))
+    purchases = events.filter(is_type("purchase"))
+    return behaviour, purchases
+
+
 def head_events(events: DataFrame, n: int = 2_000_000) -> DataFrame:
     """The ``n`` events with the smallest event_id (source order), before any filter.
 

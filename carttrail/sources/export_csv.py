@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carttrail.functions.columns import parse_event_time
 from carttrail.sources.tables import EVENT_FIELDS
 
 MAX_BROADCAST_FILES = 200_000
@@ -93,7 +94,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     price_text = _field(v, h, "price")
     product_text = _field(v, h, "product_id")
     user_text = _field(v, h, "user_id")
-    event_time = F.try_to_timestamp(F.substring(t_text, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
+    event_time = parse_event_time(t_text)
 
     def int_ok(t: Column) -> Column:
         return t.isNull() | (t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull())

@@ -85,3 +85,16 @@ def test_label_join_equals_fused_aggregation(spark):
     unlabeled = session_features(ev, "clean").drop("label")
     joined = _as_dict(attach_label(unlabeled, session_labels(ev)), True)
     assert joined == fused
+
+
+def test_purchase_split_and_sessionless_drop(spark):
+    from carttrail.operators.events import drop_sessionless, split_purchases
+
+    rows = EDGE_ROWS + [(13, 10, None, 1, "a", "b", 1.0, 1, "s3"),
+                        (14, 11, "purchase", 1, "a", "b", 1.0, 1, None)]
+    ev = events_df(spark, rows)
+    behaviour, purchases = split_purchases(ev)
+    assert sorted(r["event_id"] for r in purchases.collect()) == [3, 7, 8, 14]
+    assert 13 not in {r["event_id"] for r in behaviour.collect()}
+    assert behaviour.count() + purchases.count() == len(rows) - 1
+    assert sorted(r["event_id"] for r in drop_sessionless(ev).collect()) == list(range(1, 12)) + [13]
