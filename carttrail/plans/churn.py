@@ -25,8 +25,8 @@ def _user_table(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
 
 def _fingerprint(table: DataFrame) -> str:
     row = table.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64(*[F.col(c) for c in table.columns if c != "cluster"])
-                          % 1_000_000_007).alias("h")).first()
+                    F.sum((F.xxhash64(*[F.col(c) for c in table.columns if c != "cluster"])
+                           % 1_000_000_007).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}-{row['h'] or 0}"
 
 
