@@ -243,6 +243,11 @@ def live_metrics_refresh(spark: SparkSession, data_dir: str, as_of=None,
     refresh = start_metrics_refresh(read_table_stream(spark, data_dir, "score_log"), initial, out,
                                     as_of, trigger)
     run_to_end(refresh)
+    if as_of is not None:
+        # No new log rows means no new micro-batch; apply an explicit as_of to
+        # the newest version anyway (idempotent: it rebuilds that version).
+        newest = spark.read.parquet(f"{out}/metrics").agg(F.max("batch_id")).first()[0]
+        refresh_metric_table(spark, out, initial, int(newest), as_of)
     return current_metrics(spark, out)
 
 
