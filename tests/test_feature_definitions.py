@@ -71,10 +71,11 @@ def test_serving_features_add_last_arrival_type(spark):
     assert got == {"s1": "purchase", "s2": "purchase", "s3": "view", "s4": "view", "s5": "signup"}
 
 
-def test_hot_session_plans_without_collect_set(spark):
+def test_hot_session_plans_without_collect_set(spark, capsys):
     ev = events_df(spark, EDGE_ROWS)
-    plan = session_features(ev, "clean")._jdf.queryExecution().executedPlan().toString()
-    assert "collect_set" not in plan
+    session_features(ev, "clean").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "Expand" in plan and "collect_set" not in plan
 
 
 def test_label_join_equals_fused_aggregation(spark):
