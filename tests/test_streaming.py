@@ -118,3 +118,21 @@ def test_incremental_metrics_over_two_arrivals_equal_batch(spark):
     assert table["legacy_qps"] == "n/a"
     totals = metrics.log_totals_from(spark, out).first()
     assert tuple(totals) == (6, 1, 3)
+
+
+def test_watermark_drops_events_later_than_it(spark):
+    src = tempfile.mkdtemp(prefix="late-src-")
+    out = tempfile.mkdtemp(prefix="late-out-")
+    first = [(1, 0, "view", 1, "a", "b", 1.0, 1, "s1"),
+             (2, 600, "view", 2, "a", "b", 1.0, 1, "s1")]
+    # Arrives after the stream has seen time 600; 595 seconds late.
+    late = [(3, 5, "cart", 3, "a", "b", 1.0, 1, "s1")]
+    events_df(spark, first).write.parquet(os.path.join(src, "part1"))
+    for part, rows in (("part1", None), ("part2", late)):
+        if rows:
+            events_df(spark, rows).write.parquet(os.path.join(src, part))
+        stream = spark.readStream.schema(SHOP_EVENTS_SCHEMA).parquet(os.path.join(src, "*"))
+        run_to_end(start_versioned(windowed_features(stream, "10 seconds", "1 minute"), out))
+    table = latest_per_key(spark.read.parquet(f"{out}/versions"), ["window_start", "user_session"])
+    counts = sorted((r["n"], r["c"]) for r in table.collect())
+    assert counts == [(1, 0), (1, 0)]
