@@ -13,6 +13,7 @@ many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -219,8 +220,12 @@ def user_feature_table(events: DataFrame, end: str = DEFAULT_END, k: int = 4,
     """Every user-profile column, RFM scores, segment, churn label and feature_dt."""
     profile = user_profile(events, end).persist()
     top = user_top_category(events, end)
-    rfm = rfm_scores(profile).select("user_id", "r_score", "f_score", "m_score")
-    seg = user_segments(profile, k, seed)
+    # The ranks (three sorts) and the k-means fit are independent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rfm_job = pool.submit(rfm_scores, profile)
+        seg_job = pool.submit(user_segments, profile, k, seed)
+        rfm = rfm_job.result().select("user_id", "r_score", "f_score", "m_score")
+        seg = seg_job.result()
     cols = [c for c in profile.columns if c not in ("user_id", "is_churn")]
     return (profile.join(top, "user_id", "left").join(rfm, "user_id").join(seg, "user_id")
             .select("user_id", *cols, "top1_category", "r_score", "f_score", "m_score",
