@@ -89,15 +89,47 @@ def session_features(events: DataFrame, mode: str = "clean") -> DataFrame:
     return agg.select(_ordered(agg, with_label=False))
 
 
+MAX_CODED_TYPES = 10_000
+
+
+class LastType:
+    """``max_by(event_type, event_id)`` that stays a hash aggregation.
+
+    A string-valued ``max_by`` has no fixed-width buffer, so Spark plans it as
+    a sort-based aggregation over the whole log.  The distinct event types are
+    few, so one cheap pass collects them (at most ``MAX_CODED_TYPES``; beyond
+    that the plain string form is used), the aggregate keeps the integer code
+    of the last row's type, and a lookup turns it back into the type.
+    """
+
+    def __init__(self, events: DataFrame, order: str = "event_id"):
+        values = (events.select("event_type").filter(F.col("event_type").isNotNull())
+                  .distinct().limit(MAX_CODED_TYPES + 1).collect())
+        self.order = order
+        self.codes = sorted(r[0] for r in values) if len(values) <= MAX_CODED_TYPES else None
+
+    def aggregate(self, alias: str = "_last") -> Column:
+        if self.codes is None:
+            return F.max_by("event_type", self.order).alias(alias)
+        lookup = F.array(*[F.lit(v) for v in self.codes])
+        return F.max_by(F.array_position(lookup, F.col("event_type")), self.order).alias(alias)
+
+    def decode(self, alias: str = "_last") -> Column:
+        if self.codes is None:
+            return F.col(alias)
+        lookup = F.array(*[F.lit(v) for v in self.codes])
+        return F.try_element_at(lookup, F.col(alias).cast("int"))
+
+
 def serving_features(events: DataFrame) -> DataFrame:
     """Serving features over whole sessions plus the type of each session's last row.
 
     One aggregation gives both, so scoring a session table needs no join.
     """
     rows = events.filter(has_session())
-    agg = rows.groupBy(SESSION).agg(*feature_aggregates(F.lit(True)),
-                                    F.max_by("event_type", "event_id").alias("last_event_type"))
-    return agg.select(*_ordered(agg, with_label=False), "last_event_type")
+    last = LastType(rows)
+    agg = rows.groupBy(SESSION).agg(*feature_aggregates(F.lit(True)), last.aggregate())
+    return agg.select(*_ordered(agg, with_label=False), last.decode().alias("last_event_type"))
 
 
 def session_features_legacy(events: DataFrame, head: int = 2_000_000) -> DataFrame:
@@ -114,12 +146,12 @@ def session_features_legacy(events: DataFrame, head: int = 2_000_000) -> DataFra
                               names=("np", "nc", "nb", "pmax", "pmin"))
     agg = rows.groupBy(SESSION).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.min_by("event_type", "event_id").alias("_first_type"),
+        F.min_by(is_type("purchase").cast("int"), "event_id").alias("_first_is_purchase"),
         F.count_if(is_type("view")).alias("v"),
         F.count_if(is_type("cart")).alias("c"),
         *aggs,
         purchase_label().alias("label"))
-    n = F.col("_rows") - F.when(is_type("purchase", "_first_type"), F.lit(1)).otherwise(F.lit(0))
+    n = F.col("_rows") - F.col("_first_is_purchase")
     return agg.select(
         SESSION, n.alias("n"), "v", "c", ratio("c", n).alias("cr"),
         F.col("_np_np").alias("np"), F.col("_np_nc").alias("nc"), F.col("_np_nb").alias("nb"),
@@ -143,10 +175,11 @@ def attach_label(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def last_event_type(events: DataFrame) -> DataFrame:
     """Largest event_id of each session and the event_type of that row (may be NULL)."""
-    return (events.filter(has_session())
-            .groupBy(SESSION)
-            .agg(F.max("event_id").alias("last_event_id"),
-                 F.max_by("event_type", "event_id").alias("last_event_type")))
+    rows = events.filter(has_session())
+    last = LastType(rows)
+    return (rows.groupBy(SESSION)
+            .agg(F.max("event_id").alias("last_event_id"), last.aggregate())
+            .select(SESSION, "last_event_id", last.decode().alias("last_event_type")))
 
 
 def feature_vectors(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
