@@ -89,7 +89,7 @@ def session_features(events: DataFrame, mode: str = "clean") -> DataFrame:
     return agg.select(_ordered(agg, with_label=False))
 
 
-MAX_CODED_TYPES = 10_000
+MAX_CODED_TYPES = 64
 
 
 class LastType:
@@ -99,7 +99,8 @@ class LastType:
     a sort-based aggregation over the whole log.  The distinct event types are
     few, so one cheap pass collects them (at most ``MAX_CODED_TYPES``; beyond
     that the plain string form is used), the aggregate keeps the integer code
-    of the last row's type, and a lookup turns it back into the type.
+    of the last row's type (its position in a short literal list), and a lookup
+    turns it back into the type.
     """
 
     def __init__(self, events: DataFrame, order: str = "event_id"):

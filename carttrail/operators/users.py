@@ -150,18 +150,41 @@ def churn_labels(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
     return user_profile(events, end).select("user_id", "is_churn")
 
 
+MAX_CODED_CATEGORIES = 100_000
+
+
 def user_top_category(events: DataFrame, end: str = DEFAULT_END) -> DataFrame:
     """Most frequent non-blank category per user; ties to the smallest code; NULL if none.
 
-    Counting per (user, category) first splits a hot user across tasks; the
-    second aggregation keeps one partial row per user and partition.
+    Counting per (user, category) first splits a hot user across tasks.  The
+    pick per user is then a plain ``max`` over one long per category,
+    ``count * (K + 1) + (K - 1 - rank)`` with ``rank`` the category's position
+    in code-point order among the K distinct categories, so the largest count
+    wins and ties go to the smallest code, in a hash aggregation.  The rank
+    table has one row per category and is broadcast only below
+    ``MAX_CODED_CATEGORIES`` rows; above it the struct-valued ``min_by`` is used.
     """
+    spark = events.sparkSession
     cat = non_blank("category_code")
-    counts = (window_rows(events, end)
-              .groupBy("user_id", cat.alias("cat"))
+    window = window_rows(events, end)
+    counts = (window.groupBy("user_id", cat.alias("cat"))
               .agg(F.count(F.lit(1)).alias("cnt")))
-    best = F.struct(F.col("cat").isNull(), -F.col("cnt"), F.col("cat"))
-    return counts.groupBy("user_id").agg(F.min_by("cat", best).alias("top1_category"))
+    names = (window.select(cat.alias("cat")).filter(F.col("cat").isNotNull()).distinct()
+             .limit(MAX_CODED_CATEGORIES + 1).collect())
+    if len(names) > MAX_CODED_CATEGORIES:
+        best = F.struct(F.col("cat").isNull(), -F.col("cnt"), F.col("cat"))
+        return counts.groupBy("user_id").agg(F.min_by("cat", best).alias("top1_category"))
+    # Sorting the UTF-8 bytes gives code-point order, as Spark compares strings.
+    ordered = sorted((r[0] for r in names), key=lambda v: v.encode("utf-8"))
+    k = len(ordered)
+    ranks = F.broadcast(spark.createDataFrame(list(zip(ordered, range(k))) or [],
+                                              "cat string, rank long"))
+    scored = counts.join(ranks, "cat", "left").select(
+        "user_id", (F.col("cnt") * F.lit(k + 1) + (F.lit(k - 1) - F.col("rank"))).alias("_score"))
+    best = scored.groupBy("user_id").agg(F.max("_score").alias("_score"))
+    best = best.withColumn("rank", F.lit(k - 1) - (F.col("_score") % F.lit(k + 1)))
+    return best.join(ranks, "rank", "left").select(
+        "user_id", F.col("cat").alias("top1_category"))
 
 
 def _ntile(rank: Column, total: int, buckets: int = 5) -> Column:
