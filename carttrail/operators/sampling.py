@@ -9,6 +9,7 @@ keeps every class distributed instead of ranking it inside one task.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,19 @@ def add_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
               key: str = "user_session", label: str = "label") -> DataFrame:
     """Add ``split`` ('train' or 'test'); per label, round(test_size * m) rows go to test."""
     base = _hashed(df, key, label, "split", seed).persist()
-    test = F.lit(False)
-    for value, m in sorted(_label_counts(base, label).items(), key=lambda kv: str(kv[0])):
+
+    def cut(value, m):
         k = int(math.floor(test_size * m + 0.5))
         in_class = F.col(label) == F.lit(value) if value is not None else F.col(label).isNull()
-        test = test | (in_class & first_n(base.filter(in_class), "_h", key, k))
+        return in_class & first_n(base.filter(in_class), "_h", key, k)
+
+    # The classes' cuts are independent Spark jobs; run them side by side.
+    classes = sorted(_label_counts(base, label).items(), key=lambda kv: str(kv[0]))
+    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
+        cuts = list(pool.map(lambda kv: cut(*kv), classes))
+    test = F.lit(False)
+    for c in cuts:
+        test = test | c
     base.unpersist()  # the cut is now a predicate on literal values
     return (df.withColumn("_h", _hash(key, "split", seed))
             .withColumn("split", F.when(test, "test").otherwise("train")).drop("_h"))

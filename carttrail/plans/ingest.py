@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carttrail.operators.events import head_events
 from carttrail.runtime import fresh_name, input_key, use_utc, work_dir
-from carttrail.sources.export_csv import OUTPUT_COLUMNS, parse_export_lines, write_ingested
+from carttrail.sources.export_csv import (OUTPUT_COLUMNS, check_export_lines, quarantined_lines,
+                                          valid_lines, write_ingested)
 from carttrail.sources.messages import encode_events, publish_events
 from carttrail.sources.tables import read_shop_events, read_table
 
@@ -19,9 +20,11 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None =
     """
     use_utc(spark)
     lines = read_table(spark, data_dir, "export_lines")
-    events, quarantine = parse_export_lines(lines)
+    # Parsed once, written twice (typed events and quarantine).
+    checked = check_export_lines(lines).persist()
     out = output or work_dir(spark, "export_ingest", input_key(data_dir))
-    write_ingested(events, quarantine, out)
+    write_ingested(valid_lines(checked), quarantined_lines(checked), out)
+    checked.unpersist()
     files = lines.select("file_name").distinct()
     stored = spark.read.parquet(f"{out}/events").join(files, "file_name", "left_semi")
     return stored.select(*OUTPUT_COLUMNS)

@@ -65,6 +65,21 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     (event_time in UTC).  ``quarantine`` has file_name, line_no, line and reason.
     Blank lines and repeated header lines are skipped.
     """
+    checked = check_export_lines(lines)
+    return valid_lines(checked), quarantined_lines(checked)
+
+
+def valid_lines(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
+
+
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason")
+
+
+def check_export_lines(lines: DataFrame) -> DataFrame:
+    """Every non-skipped line parsed, with ``reason`` NULL when it is valid."""
     norm = lines.select("file_name", "line_no", normalize_line(F.col("line")).alias("text"),
                         F.col("line"))
     headers = (norm.filter(F.col("line_no") == 1)
@@ -118,10 +133,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         price_text.try_cast("double").alias("price"),
         user_text.try_cast("bigint").alias("user_id"),
         _field(v, h, "user_session").alias("user_session"))
-    events = checked.filter(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason")
-    return events, quarantine
+    return checked
 
 
 def write_ingested(events: DataFrame, quarantine: DataFrame, output: str) -> None:
