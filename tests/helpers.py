@@ -24,7 +24,7 @@ def score_log_df(spark, rows):
     return spark.createDataFrame(rows, SCORE_LOG_SCHEMA)
 
 
-# The edge-case sessions: s1 mixes types with a purchase last; s2 is purchase-only;
+# Made up for the tests.  The edge-case sessions: s1 mixes types with a purchase last; s2 is purchase-only;
 # s3 has blanks and a missing price; s4 opens with a purchase; s5 has an unknown
 # type; event 12 has no session and is always dropped.
 EDGE_ROWS = [

@@ -18,6 +18,7 @@ def _lines(spark, files):
 
 
 def test_binds_by_header_name(spark):
+    # Made up for the test: the same event in three export layouts.
     files = {
         "a.csv": [HEADER, "2019-10-01 00:00:00 UTC,view,101,phone,acme,35.79,7,s1"],
         "b.csv": ["﻿user_session,price,brand,category_code,product_id,event_type,user_id,event_time\r",
@@ -36,6 +37,8 @@ def test_binds_by_header_name(spark):
 
 
 def test_quoting_blanks_and_quarantine(spark):
+    # Made up for the test: deliberately broken lines (bad prices, a short line,
+    # bad times, an unclosed quote) next to valid ones.
     files = {"d.csv": [
         HEADER,
         '2019-10-01 00:00:01 UTC,view,1,,"brand, with ""quote""",1.5,7,s2',
@@ -78,6 +81,7 @@ def _messages(spark, payloads):
 
 
 def test_decode_drops_invalid_payloads(spark):
+    # Made up for the test: one valid message and deliberately corrupted payloads.
     good = {"event_time": "2019-10-01 00:00:00 UTC", "event_type": "view", "product_id": "101",
             "category_code": "", "brand": "acme", "price": 35.79, "user_id": "7", "user_session": "s1"}
     payloads = [json.dumps(good).encode(), b"\xff\xfe\x00", b"{bad", b"{}", b"null", b"[1]", b"",
