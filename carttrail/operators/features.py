@@ -55,7 +55,8 @@ def feature_aggregates(rows: Column, prefix: str = "",
     return [aggs[name].alias(prefix + name) for name in names]
 
 
-def _ordered(df: DataFrame, with_label: bool, prefix: str = "") -> list[Column]:
+def _ordered(with_label: bool, prefix: str = "") -> list[Column]:
+    """Session key, the nine features in order (cr derived from c and n), optional label."""
     cols = [F.col(SESSION)]
     for f in FEATURES:
         if f == "cr":
@@ -84,9 +85,9 @@ def session_features(events: DataFrame, mode: str = "clean") -> DataFrame:
     if mode == "clean":
         behaviour = F.col("event_type").isNotNull() & ~is_type("purchase")
         agg = rows.groupBy(SESSION).agg(*feature_aggregates(behaviour), purchase_label().alias("label"))
-        return agg.filter(F.col("n") > 0).select(_ordered(agg, with_label=True))
+        return agg.filter(F.col("n") > 0).select(_ordered(with_label=True))
     agg = rows.groupBy(SESSION).agg(*feature_aggregates(F.lit(True)))
-    return agg.select(_ordered(agg, with_label=False))
+    return agg.select(_ordered(with_label=False))
 
 
 MAX_CODED_TYPES = 64
@@ -130,7 +131,7 @@ def serving_features(events: DataFrame) -> DataFrame:
     rows = events.filter(has_session())
     last = LastType(rows)
     agg = rows.groupBy(SESSION).agg(*feature_aggregates(F.lit(True)), last.aggregate())
-    return agg.select(*_ordered(agg, with_label=False), last.decode().alias("last_event_type"))
+    return agg.select(*_ordered(with_label=False), last.decode().alias("last_event_type"))
 
 
 def session_features_legacy(events: DataFrame, head: int = 2_000_000) -> DataFrame:
