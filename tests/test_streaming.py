@@ -136,3 +136,10 @@ def test_watermark_drops_events_later_than_it(spark):
     table = latest_per_key(spark.read.parquet(f"{out}/versions"), ["window_start", "user_session"])
     counts = sorted((r["n"], r["c"]) for r in table.collect())
     assert counts == [(1, 0), (1, 0)]
+
+
+def test_windowed_features_and_totals_on_dirty_copy(spark, odd):
+    win = features.windowed_session_features(spark, odd, output=tempfile.mkdtemp(prefix="win-odd-"))
+    assert_matches(win, odd, features.WINDOWED_SESSION_FEATURES_SQL)
+    totals = metrics.log_totals_stream(spark, odd, output=tempfile.mkdtemp(prefix="tot-odd-"))
+    assert_matches(totals, odd, metrics.LOG_TOTALS_STREAM_SQL)
