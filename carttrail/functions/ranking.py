@@ -33,7 +33,7 @@ def _c(c: str | Column) -> Column:
 
 
 def _start_range(rows: DataFrame, k: int, n: int, accuracy: int = 10_000):
-    """A value range [lo, hi] holding rank k, and the count of rows below lo.
+    """A value range [lo, hi] holding rank k, the count of rows below lo and inside it.
 
     Approximate quantiles around k / n (rank error at most n / accuracy) give a
     narrow candidate range in one pass; one exact count confirms it.  When the
@@ -51,19 +51,20 @@ def _start_range(rows: DataFrame, k: int, n: int, accuracy: int = 10_000):
     check = rows.agg(F.count_if(F.col("_x") < F.lit(lo)).alias("below"),
                      F.count_if(F.col("_x") <= F.lit(hi)).alias("upto")).first()
     if check["below"] <= k < check["upto"]:
-        return lo, hi, check["below"]
-    return approx["mn"], approx["mx"], 0
+        return lo, hi, check["below"], check["upto"] - check["below"]
+    return approx["mn"], approx["mx"], 0, n
 
 
-def nth_smallest(df: DataFrame, value: str | Column, k: int,
-                 buckets: int = HISTOGRAM_BUCKETS):
-    """Value at 0-based rank ``k`` of the non-NULL values of a numeric column.
+def order_statistic(df: DataFrame, value: str | Column, k: int,
+                    buckets: int = HISTOGRAM_BUCKETS):
+    """``(v, less, equal, n)``: the value at 0-based rank ``k`` of the non-NULL
+    values, how many values are below it and equal to it, and how many there are.
 
-    A sketch pass narrows the search to a small value range (see
-    ``_start_range``).  Each further pass groups the rows of the current range
-    into ``buckets`` equal-width buckets carrying their exact min and max,
-    picks the bucket holding rank ``k`` and continues inside it, until a range
-    holds one distinct value.  Returns None when there are at most ``k`` values.
+    ``v`` is None when there are at most ``k`` values.  A sketch pass narrows
+    the search to a small value range (see ``_start_range``).  Each further pass
+    groups the rows of the current range into ``buckets`` equal-width buckets
+    carrying their exact min and max, picks the bucket holding rank ``k`` and
+    continues inside it, until a range holds one distinct value.
     """
     x = _c(value)
     rows = df.select(x.alias("_x")).filter(F.col("_x").isNotNull())
@@ -71,8 +72,8 @@ def nth_smallest(df: DataFrame, value: str | Column, k: int,
         rows = rows.filter(~F.isnan("_x"))
     n = rows.count()
     if n <= k or k < 0:
-        return None
-    lo, hi, before = _start_range(rows, k, n)
+        return None, None, None, n
+    lo, hi, before, inside = _start_range(rows, k, n)
     while lo != hi:
         span = float(hi) - float(lo)
         in_range = rows.filter((F.col("_x") >= F.lit(lo)) & (F.col("_x") <= F.lit(hi)))
@@ -87,12 +88,18 @@ def nth_smallest(df: DataFrame, value: str | Column, k: int,
         hist.sort(key=lambda r: r["b"])
         for r in hist:
             if before + r["n"] > k:
-                lo, hi = r["lo"], r["hi"]
+                lo, hi, inside = r["lo"], r["hi"], r["n"]
                 break
             before += r["n"]
         else:
             raise RuntimeError("histogram did not cover the requested rank")
-    return lo
+    return lo, before, inside, n
+
+
+def nth_smallest(df: DataFrame, value: str | Column, k: int,
+                 buckets: int = HISTOGRAM_BUCKETS):
+    """Value at 0-based rank ``k`` of the non-NULL values of a numeric column (None if too few)."""
+    return order_statistic(df, value, k, buckets)[0]
 
 
 def first_n(df: DataFrame, value: str, tie: str, n: int) -> Column:
@@ -101,16 +108,13 @@ def first_n(df: DataFrame, value: str, tie: str, n: int) -> Column:
     ``value`` is numeric and non-NULL; ``(value, tie)`` must be unique.  The
     predicate is a plain filter, so the selected rows never move.
     """
-    total = df.count()
     if n <= 0:
         return F.lit(False)
-    if n >= total:
+    v, less, equal, total = order_statistic(df, value, n - 1)
+    if v is None:
         return F.lit(True)
-    v = nth_smallest(df, value, n - 1)
-    counts = df.agg(F.count_if(F.col(value) < F.lit(v)).alias("less"),
-                    F.count_if(F.col(value) == F.lit(v)).alias("equal")).first()
-    need = n - counts["less"]
-    if need >= counts["equal"]:
+    need = n - less
+    if need >= equal:
         return F.col(value) <= F.lit(v)
     ties = df.filter(F.col(value) == F.lit(v))
     numeric = ties.schema[tie].dataType.typeName() in (
