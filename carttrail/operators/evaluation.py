@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carttrail.functions.ranking import nth_smallest, running_sum_before
+from carttrail.functions.ranking import nth_smallest, order_statistic, running_sum_before
 
 
 def roc_auc_value(scored: DataFrame, score: str = "score", label: str = "label"):
@@ -79,8 +79,10 @@ def exact_percentile(df: DataFrame, col: str, q: float):
         return None
     p = q * (n - 1)
     lo_rank, hi_rank = math.floor(p), math.ceil(p)
-    lo = float(nth_smallest(df, col, lo_rank))
-    hi = lo if hi_rank == lo_rank else float(nth_smallest(df, col, hi_rank))
+    lo, less, equal, _ = order_statistic(df, col, lo_rank)
+    lo = float(lo)
+    # The next rank often holds the same value; then no second search is needed.
+    hi = lo if less + equal > hi_rank else float(nth_smallest(df, col, hi_rank))
     return lo + (p - lo_rank) * (hi - lo)
 
 
