@@ -231,6 +231,8 @@ def standardized_rfm(users: DataFrame) -> DataFrame:
 def user_segments(users: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """k-means cluster (0..k-1) of the standardised RFM point, run to a fixed point."""
     z = standardized_rfm(users)
+    if z.isEmpty():
+        return users.sparkSession.createDataFrame([], "user_id long, cluster int")
     vec = VectorAssembler(inputCols=["z_recency_days", "z_purchase_count", "z_total_spend"],
                           outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features",

@@ -48,6 +48,8 @@ def ensure_churn_model(spark: SparkSession, data_dir: str, end: str = END):
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         model = churn.ChurnModel(PipelineModel.load(f"{path}/pipeline"), meta["baselines"])
         return model, table, meta.get("test_auc")
+    if table.isEmpty():
+        raise ValueError(f"no user has an event before {end} + 1 day: nothing to train on")
     split = add_split(table, 0.2, 42, key="user_id", label="is_churn")
     model = churn.fit_churn(split.filter("split = 'train'"))
     test = churn.churn_probability(model, split.filter("split = 'test'"), "p")

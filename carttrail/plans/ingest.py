@@ -26,8 +26,11 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None =
     write_ingested(valid_lines(checked), quarantined_lines(checked), out)
     checked.unpersist()
     files = lines.select("file_name").distinct()
-    stored = spark.read.parquet(f"{out}/events").join(files, "file_name", "left_semi")
-    return stored.select(*OUTPUT_COLUMNS)
+    try:
+        stored = spark.read.parquet(f"{out}/events")
+    except Exception:  # no valid line in any file, so no partition was written
+        return spark.createDataFrame([], valid_lines(checked).schema)
+    return stored.join(files, "file_name", "left_semi").select(*OUTPUT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:

@@ -59,5 +59,8 @@ def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,
     table = users.user_feature_table(load_events(spark, data_dir), end)
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feature_dt").parquet(out))
-    stored = spark.read.parquet(out).filter(F.col("feature_dt") == F.to_date(F.lit(end)))
+    try:
+        stored = spark.read.parquet(out).filter(F.col("feature_dt") == F.to_date(F.lit(end)))
+    except Exception:  # no user in the window, so no partition was written
+        return spark.createDataFrame([], table.schema)
     return stored.select(*table.columns)

@@ -50,5 +50,10 @@ def ingest_event_messages(spark: SparkSession, data_dir: str, output: str | None
     """Run the decode stream over ``event_messages`` to the end; return the decoded events."""
     use_utc(spark)
     out = output or work_dir(spark, "message_ingest", input_key(data_dir))
-    run_to_end(start_ingest(read_table_stream(spark, data_dir, "event_messages"), out))
-    return spark.read.parquet(f"{out}/events").select(*DECODED_COLUMNS)
+    messages = read_table_stream(spark, data_dir, "event_messages")
+    run_to_end(start_ingest(messages, out))
+    try:
+        return spark.read.parquet(f"{out}/events").select(*DECODED_COLUMNS)
+    except Exception:  # an empty topic wrote no batch yet
+        empty = decode_messages(messages).schema
+        return spark.createDataFrame([], empty).select(*DECODED_COLUMNS)
