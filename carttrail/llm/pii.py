@@ -42,10 +42,13 @@ FOLD = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21,
 INVISIBLE = "­​‌‍⁠﻿"
 UNUSUAL = re.compile("[" + "".join(map(chr, FOLD)).replace("\\", "") + INVISIBLE + "]")
 WORD = "(?:" + "|".join(w for w in DIGITS if w != "plus") + "|[0-9])"
+DOT = r"(?:\x20dot\x20|\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?)"
+# between plain words "at" counts only before a domain that ends like one, so that "look at the dot here" stays
+ENDING = r"(?:com|org|net|edu|gov|info|[A-Za-z]{2})(?![A-Za-z0-9])"
 DISGUISE = re.compile(
     rf"(?P<digits>(?<![A-Za-z0-9])(?:plus[\x20-]|\+\x20?)?{WORD}(?:[\x20-]{WORD}){{6,}}(?![A-Za-z0-9]))"
     r"|(?P<at>\x20{0,2}[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20{0,2}"
-    r"|(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{1,63}\x20{0,2}[\[({<]?\x20?dot[\x20\])}>]))"
+    rf"|(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{{1,63}}(?:{DOT}[A-Za-z0-9-]{{1,63}}){{0,4}}{DOT}{ENDING}))"
     r"|(?P<dot>\x20{0,2}[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20{0,2}|(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9]))"
     rf"|(?P<gone>[{INVISIBLE}]+)", re.IGNORECASE)
 DIGIT_TOKEN = re.compile("|".join(DIGITS) + r"|[0-9+]", re.IGNORECASE)
