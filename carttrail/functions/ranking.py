@@ -74,11 +74,14 @@ def order_statistic(df: DataFrame, value: str | Column, k: int,
     if n <= k or k < 0:
         return None, None, None, n
     lo, hi, before, inside = _start_range(rows, k, n)
+    whole = rows.schema["_x"].dataType.typeName() in ("long", "integer", "short", "byte")
+    exact_type = "decimal(20,0)" if whole else "double"
+    exact = F.col("_x").cast(exact_type)
     while lo != hi:
-        span = float(hi) - float(lo)
+        span = float(hi - lo)  # whole numbers are subtracted before they become doubles
         in_range = rows.filter((F.col("_x") >= F.lit(lo)) & (F.col("_x") <= F.lit(hi)))
         b = F.least(
-            F.floor((F.col("_x").cast("double") - F.lit(float(lo))) / F.lit(span)
+            F.floor((exact - F.lit(lo).cast(exact_type)).cast("double") / F.lit(span)
                     * F.lit(buckets)),
             F.lit(buckets - 1)).cast("int")
         hist = (in_range.groupBy(b.alias("b"))

@@ -1,8 +1,7 @@
 """Churn model on the user feature table: boosted trees, per-user probability and top factors.
 
 The model uses the 18 numeric profile columns plus ``top1_category`` as a
-category (indexed by frequency; marked categorical when there are at most
-``MAX_CATEGORIES`` codes, else used as its frequency rank).
+category (indexed by frequency).
 
 Top factors explain one prediction by occlusion: each feature in turn is set to
 its training baseline (the mean, or the most frequent category) and the user is
@@ -18,14 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carttrail.operators.models import canonical_layout, positive_probability
 from carttrail.operators.users import CHURN_FEATURES
 
-MAX_CATEGORIES = 256
 CATEGORY = "top1_category"
 ALL_FEATURES = [*CHURN_FEATURES, CATEGORY]
 GBT_CHURN_PARAMS = {"maxIter": 150, "maxDepth": 5, "stepSize": 0.08, "subsamplingRate": 0.8,
@@ -50,20 +48,11 @@ def fit_churn(train: DataFrame, label: str = "is_churn") -> ChurnModel:
     n_cats = data.select("_x_cat").distinct().count()
     indexer = StringIndexer(inputCol="_x_cat", outputCol="_x_cat_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")
-    categorical = n_cats <= MAX_CATEGORIES
-    cat_input = "_x_cat_idx" if categorical else "_x_cat_rank"
-    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in CHURN_FEATURES] + [cat_input],
+    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in CHURN_FEATURES] + ["_x_cat_idx"],
                                 outputCol="_vec")
     gbt = GBTClassifier(featuresCol="_vec", labelCol="_label", lossType="logistic",
-                        maxBins=max(32, n_cats + 2) if categorical else 32, **GBT_CHURN_PARAMS)
-    stages = [indexer, assembler, gbt]
-    if not categorical:
-        # Too many codes for categorical splits: an expression drops the nominal
-        # metadata, so the frequency rank is used as a number.
-        as_number = SQLTransformer(
-            statement="SELECT *, _x_cat_idx + 0.0 AS _x_cat_rank FROM __THIS__")
-        stages = [indexer, as_number, assembler, gbt]
-    pipeline = Pipeline(stages=stages).fit(data)
+                        maxBins=max(32, n_cats + 2), **GBT_CHURN_PARAMS)
+    pipeline = Pipeline(stages=[indexer, assembler, gbt]).fit(data)
     means = data.agg(*[F.avg(f"_x_{c}").alias(c) for c in CHURN_FEATURES]).first().asDict()
     top_cat = (data.groupBy("_x_cat").count().orderBy(F.desc("count"), "_x_cat")
                .limit(1).first())

@@ -87,7 +87,8 @@ def user_profile(events: DataFrame, end: str = DEFAULT_END, with_churn: bool = T
         F.countDistinct(F.when(w, F.col("product_id"))).alias("_products"),
         F.countDistinct(F.when(w, non_blank("category_code"))).alias("_categories"),
         F.countDistinct(F.when(w, non_blank("brand"))).alias("_brands"),
-        F.avg(F.when(w & (price > 0), price.cast("decimal(12,2)"))).alias("_avg_price"),
+        F.sum(F.when(w & (price > 0), price.cast("decimal(12,2)"))).alias("_price_sum"),
+        F.count_if(w & (price > 0)).cast("decimal(20,0)").alias("_priced"),
         F.sum(F.when(w & is_type("purchase"),
                      F.coalesce(price, F.lit(0.0)).cast("decimal(12,2)"))).alias("_spend"),
         F.countDistinct(F.when(w & has_session(), F.col("user_session"))).alias("_sessions"),
@@ -109,7 +110,7 @@ def user_profile(events: DataFrame, end: str = DEFAULT_END, with_churn: bool = T
         F.col("_products").cast("int").alias("unique_products"),
         F.col("_categories").cast("int").alias("unique_categories"),
         F.col("_brands").cast("int").alias("unique_brands"),
-        F.coalesce(F.round("_avg_price", 2), F.lit(0)).cast("decimal(10,2)").alias("avg_price"),
+        F.coalesce(F.round(F.try_divide("_price_sum", "_priced"), 2), F.lit(0)).cast("decimal(10,2)").alias("avg_price"),
         F.coalesce(F.col("_spend"), F.lit(0)).cast("decimal(12,2)").alias("total_spend"),
         F.col("_sessions").cast("int").alias("n_sessions"),
         _exact_ratio(F.col("_rows"), F.col("_sessions"), 2, 8).alias("avg_events_per_session"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from carttrail.operators import churn, users
 from carttrail.operators.evaluation import roc_auc_value
 from carttrail.operators.sampling import add_split
 from carttrail.plans.sessions import load_events, write_table
-from carttrail.runtime import checkpoint_dir, fresh_name, input_key, work_dir
+from carttrail.runtime import checkpoint_dir, fresh_name, input_key, unless_missing, work_dir
 
 END = users.DEFAULT_END
 
@@ -41,7 +42,8 @@ def ensure_churn_model(spark: SparkSession, data_dir: str, end: str = END):
     root = work_dir(spark, "churn_model", f"{input_key(data_dir)}-{end}-{_fingerprint(table)}")
     try:
         names = sorted(r[0] for r in spark.read.text(f"{root}/complete").collect())
-    except Exception:  # not trained yet for this data
+    except AnalysisException as error:  # not trained yet for this data
+        unless_missing(error)
         names = []
     if names:
         path = f"{root}/{names[0]}"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.operators.events import head_events
-from carttrail.runtime import fresh_name, input_key, use_utc, work_dir
+from carttrail.runtime import fresh_name, input_key, unless_missing, use_utc, work_dir
 from carttrail.sources.export_csv import (OUTPUT_COLUMNS, check_export_lines, quarantined_lines,
                                           valid_lines, write_ingested)
 from carttrail.sources.messages import encode_events, publish_events
@@ -28,7 +29,8 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None =
     files = lines.select("file_name").distinct()
     try:
         stored = spark.read.parquet(f"{out}/events")
-    except Exception:  # no valid line in any file, so no partition was written
+    except AnalysisException as error:  # no valid line in any file, so no partition was written
+        unless_missing(error)
         return spark.createDataFrame([], valid_lines(checked).schema)
     return stored.join(files, "file_name", "left_semi").select(*OUTPUT_COLUMNS)
 

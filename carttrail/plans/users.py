@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.operators import users
 from carttrail.plans.sessions import load_events
-from carttrail.runtime import input_key, work_dir
+from carttrail.runtime import input_key, unless_missing, work_dir
 
 END = users.DEFAULT_END
 
@@ -61,6 +62,7 @@ def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,
      .partitionBy("feature_dt").parquet(out))
     try:
         stored = spark.read.parquet(out).filter(F.col("feature_dt") == F.to_date(F.lit(end)))
-    except Exception:  # no user in the window, so no partition was written
+    except AnalysisException as error:  # no user in the window, so no partition was written
+        unless_missing(error)
         return spark.createDataFrame([], table.schema)
     return stored.select(*table.columns)

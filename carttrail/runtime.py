@@ -20,6 +20,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "carttrail.work.dir"
@@ -86,8 +87,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def input_key(path: str) -> str:
-    """Short stable key for an input folder, used to name derived outputs."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """Short stable key for an input folder or URI, used to name derived outputs."""
+    place = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
+
+
+def unless_missing(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that nothing is stored at a path yet."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
 
 
 def fresh_name(prefix: str) -> str:

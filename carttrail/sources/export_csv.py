@@ -27,7 +27,7 @@ _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = '[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 WELL_FORMED = f"\\A{_FIELD}(?:,{_FIELD})*+\\z"
-FIELD_PATTERN = f"(?:\\A|,)({_QUOTED}|{_PLAIN})"
+FIELD_PATTERN = f",({_QUOTED}|{_PLAIN})"  # read with a comma put before the line
 
 TIME_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\\z"
 DECIMAL_PATTERN = "\\A[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)\\z"
@@ -44,7 +44,7 @@ def normalize_line(c: Column) -> Column:
 
 def split_fields(c: Column) -> Column:
     """Array of field values: quotes removed, "" unescaped, empty fields as NULL."""
-    raw = F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
@@ -84,7 +84,7 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
                         F.col("line"))
     headers = (norm.filter(F.col("line_no") == 1)
                .select("file_name", F.col("text").alias("header_text"),
-                       F.transform(F.split("text", ","), lambda h: F.trim(h)).alias("header")))
+                       F.transform(split_fields(F.col("text")), lambda h: F.trim(h)).alias("header")))
     n_files = headers.count()
     headers = F.broadcast(headers) if n_files <= MAX_BROADCAST_FILES else headers
     body = norm.filter(F.col("line_no") > 1).join(headers, "file_name", "left")

@@ -8,10 +8,11 @@ loses nor repeats messages.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carttrail.runtime import input_key, use_utc, work_dir
+from carttrail.runtime import input_key, unless_missing, use_utc, work_dir
 from carttrail.sources.messages import DECODED_COLUMNS, decode_messages
 from carttrail.sources.tables import read_table_stream
 from carttrail.streaming.sinks import run_to_end, write_batch
@@ -54,6 +55,7 @@ def ingest_event_messages(spark: SparkSession, data_dir: str, output: str | None
     run_to_end(start_ingest(messages, out))
     try:
         return spark.read.parquet(f"{out}/events").select(*DECODED_COLUMNS)
-    except Exception:  # an empty topic wrote no batch yet
+    except AnalysisException as error:  # an empty topic wrote no batch yet
+        unless_missing(error)
         empty = decode_messages(messages).schema
         return spark.createDataFrame([], empty).select(*DECODED_COLUMNS)

@@ -20,12 +20,13 @@ For a large log, use the RocksDB state store provider for the session set.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.functions.columns import is_type
 from carttrail.operators import dashboard
-from carttrail.runtime import input_key, use_utc, work_dir
+from carttrail.runtime import input_key, unless_missing, use_utc, work_dir
 from carttrail.sources.tables import SCORE_LOG_SCHEMA, read_table, read_table_stream
 from carttrail.streaming.sinks import run_to_end, write_batch
 
@@ -84,7 +85,8 @@ def start_new_sessions(log_stream: DataFrame, output: str, trigger: dict | None
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:  # nothing written yet
+        unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -113,7 +115,7 @@ def log_totals_from(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _mean(total: str, count: str) -> Column:
-    return F.coalesce(F.round(F.try_divide(F.col(total), F.col(count)), 4).cast("double"),
+    return F.coalesce(F.round(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), 4).cast("double"),
                       F.lit(0.0))
 
 
@@ -174,7 +176,8 @@ def _version_before(spark: SparkSession, output: str, batch_id: int) -> DataFram
     """The metric table as written by the newest refresh before ``batch_id`` (a replay reuses it)."""
     try:
         versions = spark.read.parquet(f"{output}/metrics")
-    except Exception:  # nothing written yet
+    except AnalysisException as error:  # nothing written yet
+        unless_missing(error)
         return None
     prev = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if prev is None:
