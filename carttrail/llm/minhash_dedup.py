@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carttrail.llm.components import connected_components
@@ -118,6 +118,48 @@ def similar(width: int, percent: int):
     return reach
 
 
+def distinct_shingles(width: int):
+    """Arrow function: text to the codes of its distinct shingles."""
+
+    @F.arrow_udf("array<long>")
+    def codes_of(texts: pa.Array) -> pa.Array:
+        lists = []
+        for part in slices(texts):
+            codes, offsets = shingle_codes(part, width)
+            lists += [np.unique(codes[offsets[i]:offsets[i + 1]]).view(np.int64) for i in range(len(part))]
+        return pa.array(lists, pa.list_(pa.int64()))
+
+    return codes_of
+
+
+def _possible_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of classes with different labels whose sets may still be similar.
+
+    Each set is ordered from its rarest shingle on.  If the first shingle that two sets share stands
+    at places ``i`` and ``j``, they share at most ``1 + min(n - i, m - j)``; pairs for which that is
+    too few are never made.  Per shingle the classes of its largest label meet the others only.
+    """
+    sized = members.join(members.groupBy("label").agg(F.count("*").alias("label_size")), "label")
+    spread = saved(texts.join(sized, "set_key").select(
+        "set_key", "n_shingles", "label", "label_size",
+        F.explode(distinct_shingles(width)("text")).alias("shingle")), "shingles")
+    rare_first = Window.partitionBy("set_key").orderBy("classes", "shingle")
+    head = saved(spread.join(spread.groupBy("shingle").agg(F.count("*").alias("classes")), "shingle")
+                 .withColumn("place", F.row_number().over(rare_first))
+                 .where(100 * (F.col("n_shingles") - F.col("place") + 1) >= percent * F.col("n_shingles"))
+                 .drop("classes"), "rarest")
+    largest = (head.groupBy("shingle").agg(F.max(F.struct("label_size", "label"))["label"].alias("largest"),
+                                           F.min("label").alias("lo"), F.max("label").alias("hi"))
+               .where("lo <> hi").select("shingle", "largest"))
+    left = head.join(largest, "shingle").where("label <> largest")
+    right = head.withColumnsRenamed({c: f"{c}_b" for c in head.columns if c != "shingle"})
+    n, m = F.col("n_shingles"), F.col("n_shingles_b")
+    shared = 1 + F.least(n - F.col("place"), m - F.col("place_b"))
+    return (left.join(right, "shingle").where("label <> label_b")
+            .where(shared * (100 + percent) >= percent * (n + m))
+            .select(*_ordered(F.col("set_key"), F.col("set_key_b"))))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, check) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar."""
     left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
@@ -157,21 +199,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     check, links, tested = similar(width, percent), None, None
     for turn in range(PIVOT_ROUNDS + 1):
         here = saved(_labelled(entries, links), "labels") if links is not None else _labelled(entries, None)
+        # first the same pivot for all buckets of a group, then one of its own for each bucket
+        order = F.xxhash64("set_key", "bucket", F.lit(turn)) if turn else F.xxhash64("set_key")
         apart = here.groupBy("bucket").agg(
-            F.min("label").alias("lo"), F.max("label").alias("hi"),
-            F.min(F.struct(F.xxhash64("set_key", F.lit(turn)).alias("o"), "set_key", "n_shingles", "label")).alias("p"),
+            F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("size"),
+            F.min(F.struct(order.alias("o"), "set_key", "n_shingles", "label")).alias("p"),
         ).where("lo <> hi")
         if turn < PIVOT_ROUNDS:
             met = here.join(apart.select("bucket", "p"), "bucket").where("label <> p.label")
-            sizes = [F.col("n_shingles"), F.col("p.n_shingles")]
-            pairs = _ordered(F.col("set_key"), F.col("p.set_key"))
-        else:
-            left = here.join(apart.select("bucket"), "bucket")
-            right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "n_shingles", "label")])
-            met = left.join(right, "bucket").where("set_key < set_key_b and label <> label_b")
-            sizes = [F.col("n_shingles"), F.col("n_shingles_b")]
-            pairs = _ordered(F.col("set_key"), F.col("set_key_b"))
-        new = met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)).select(*pairs).distinct()
+            met = met.where(100 * F.least("n_shingles", "p.n_shingles") >= percent * F.greatest("n_shingles", "p.n_shingles"))
+            new = met.select(*_ordered(F.col("set_key"), F.col("p.set_key")))
+        else:  # a bucket of two has had its only pair tested
+            members = here.join(apart.where("size > 2").select("bucket"), "bucket")
+            new = _possible_pairs(members.select("set_key", "n_shingles", "label").distinct(), texts, width, percent)
+        new = new.distinct()
         if tested is not None:
             new = new.join(tested, ["a", "b"], "left_anti")
         new = saved(new, "pairs")
