@@ -6,8 +6,10 @@ mean loss per word under the target model less that under the background model;
 the lower, the more it reads like the target.
 
 Counting covers every word of every document: each task sums its part of the
-count tables, and the sums meet block by block.  Only the finished tables, whose
-size is fixed by the vocabulary, reach the driver and the scoring tasks.
+count tables, and the sums meet block by block.  The tables grow with the square
+root of the text, as vocabularies do.  They reach the driver and every scoring
+task, which takes about 1,200 bytes for each unit of that root: 35 MB for 1 GB of
+text, 1.1 GB for 1 TB.
 
 Defined cases: null and empty texts have no words and score 0; a null target
 mark counts as false; without target documents the target model is uniform;
@@ -27,18 +29,24 @@ from pyspark.sql import functions as F
 from carttrail.llm.inputs import read_corpus_table, whole_text
 from carttrail.llm.word_codes import PUNCTUATION, mix64, slices, word_codes
 
-VOCABULARY, PAIRS, BLOCK = 1 << 17, 1 << 20, 1 << 14
+BLOCK = 1 << 12           # slots that travel together
+SLOTS_PER_ROOT = (16, 128)  # slots for words and for bigrams, by the square root of the text's bytes
 PRIOR = 20.0  # words of evidence that the unigram estimate counts for
 
 
-def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def table_sizes(text_bytes: int) -> tuple[int, int]:
+    """Slots for words and for bigrams in the count tables of a corpus, in whole blocks."""
+    return tuple((1 + int(slots * text_bytes ** 0.5) // BLOCK) * BLOCK for slots in SLOTS_PER_ROOT)
+
+
+def slots(texts: pa.Array, vocabulary: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vocabulary slot and bigram slot of every word, and each text's offset."""
     codes, _, offsets = word_codes(texts, PUNCTUATION)
     before = np.zeros_like(codes)
     before[1:] = codes[:-1]
     before[offsets[:-1][offsets[:-1] < len(codes)]] = 0
-    pair = mix64(before * np.uint64(3) + codes) % np.uint64(PAIRS)
-    return (codes % np.uint64(VOCABULARY)).astype(np.int64), pair.astype(np.int64), offsets
+    pair = mix64(before * np.uint64(3) + codes) % np.uint64(pairs)
+    return (codes % np.uint64(vocabulary)).astype(np.int64), pair.astype(np.int64), offsets
 
 
 @dataclass
@@ -48,7 +56,7 @@ class BigramModel:
 
     def losses(self, word: np.ndarray, pair: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Negative log probability of every word after the one before it."""
-        single = (self.words[word] + 1) / (self.words.sum(dtype=np.float64) + VOCABULARY)
+        single = (self.words[word] + 1) / (self.words.sum(dtype=np.float64) + len(self.words))
         context = np.zeros(len(word))
         context[1:] = self.words[word[:-1]]
         context[offsets[:-1][offsets[:-1] < len(word)]] = 0
@@ -56,19 +64,24 @@ class BigramModel:
         return -np.log((known + PRIOR * single) / (context + PRIOR))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, VOCABULARY + PAIRS), np.int64)
-    for batch in batches:
-        marks = np.asarray(batch.column("target").to_pylist(), bool)
-        at = 0
-        for part in slices(batch.column("text")):
-            word, pair, offsets = slots(part)
-            inside = np.repeat(marks[at:at + len(part)], np.diff(offsets))
-            at += len(part)
-            for row, chosen in ((0, inside), (1, slice(None))):
-                counts[row, :VOCABULARY] += np.bincount(word[chosen], minlength=VOCABULARY)
-                counts[row, VOCABULARY:] += np.bincount(pair[chosen], minlength=PAIRS)
-    yield from _blocks({b: counts[:, b * BLOCK:(b + 1) * BLOCK] for b in range(counts.shape[1] // BLOCK)})
+def _counter(vocabulary: int, pairs: int):
+    """Arrow function that sums the slots of a task's texts, for the target and for all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, vocabulary + pairs), np.int64)
+        for batch in batches:
+            marks = np.asarray(batch.column("target").to_pylist(), bool)
+            at = 0
+            for part in slices(batch.column("text")):
+                word, pair, offsets = slots(part, vocabulary, pairs)
+                inside = np.repeat(marks[at:at + len(part)], np.diff(offsets))
+                at += len(part)
+                for row, chosen in ((0, inside), (1, slice(None))):
+                    np.add.at(counts[row], word[chosen], 1)
+                    np.add.at(counts[row], pair[chosen] + vocabulary, 1)
+        yield from _blocks({b: counts[:, b * BLOCK:(b + 1) * BLOCK] for b in range(counts.shape[1] // BLOCK)})
+
+    return count
 
 
 def _blocks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -89,13 +102,14 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(docs: DataFrame, target: Column) -> tuple[BigramModel, BigramModel]:
     """The target model, counted where ``target`` holds, and the background model, counted everywhere."""
+    vocabulary, pairs = table_sizes(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     marked = docs.select(whole_text().alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
     kind = "block int, counts binary"
-    parts = marked.mapInArrow(_count, kind).repartition((VOCABULARY + PAIRS) // BLOCK, "block").mapInArrow(_add, kind)
-    counts = np.zeros((2, VOCABULARY + PAIRS), np.int64)
-    for row in parts.toLocalIterator():
+    parts = marked.mapInArrow(_counter(vocabulary, pairs), kind).repartition("block").mapInArrow(_add, kind)
+    counts = np.zeros((2, vocabulary + pairs), np.int64)
+    for row in parts.collect():
         counts[:, row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], np.int64).reshape(2, BLOCK)
-    return tuple(BigramModel(c[:VOCABULARY].astype(np.float32), c[VOCABULARY:].astype(np.float32)) for c in counts)
+    return tuple(BigramModel(c[:vocabulary].astype(np.float32), c[vocabulary:].astype(np.float32)) for c in counts)
 
 
 def score_documents(docs: DataFrame, target: BigramModel, background: BigramModel) -> DataFrame:
@@ -106,7 +120,7 @@ def score_documents(docs: DataFrame, target: BigramModel, background: BigramMode
         for texts in batches:
             out = [np.zeros((3, 0))]
             for part in slices(texts):
-                word, pair, offsets = slots(part)
+                word, pair, offsets = slots(part, len(target.words), len(target.pairs))
                 counts = np.diff(offsets)
                 sums = [np.diff(np.append(0, np.cumsum(m.losses(word, pair, offsets)))[offsets]) for m in (target, background)]
                 out.append(np.stack([counts, *(s / np.maximum(counts, 1) for s in sums)]))
@@ -122,5 +136,6 @@ def documents_like_good_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ``documents`` by how much they read like those labelled good and not toxic."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     good = (labels.where("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True)))
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    # one way of joining at every size; the side that is hashed holds only ids
+    marked = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
     return score_documents(docs, *fit(marked, F.col("good")))
