@@ -5,7 +5,8 @@ least squares) turns vectors into balanced binary codes.  Codes are cut into
 short parts, each the key of a hash table; vectors meet where a part agrees but
 for one bit, and only pairs whose whole codes are close go on.  The original
 vectors then decide: a link needs a cosine of at least the threshold, in double
-precision.  Longer parts are used for larger tables, so buckets stay small.
+precision.  Larger tables use longer parts, so buckets stay small, and cut the
+codes in more ways, so that the share of missed pairs stays the same.
 
 Defined cases: null, empty and zero vectors, vectors with null or non-finite
 components and vectors of another length than most have no links; equal vectors
@@ -26,7 +27,7 @@ from carttrail.llm.components import connected_components
 from carttrail.llm.inputs import read_corpus_table, saved
 
 BITS = 64
-PARTITIONS = 2   # ways of cutting a code into parts
+MISSED = 0.01    # share of the pairs at the threshold that may meet in no table
 SAMPLE = 20_000  # vectors that the rotation is learned on
 
 
@@ -84,9 +85,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     bits = projection.shape[1]
     part_bits = min(max(int(math.log2(max(total, 2))) - 2, 6), 24)
-    tables = [order[i::max(bits // part_bits, 1)]
-              for order in (np.arange(bits), np.random.default_rng(9).permutation(bits))[:PARTITIONS]
-              for i in range(max(bits // part_bits, 1))]
+    parts = max(bits // part_bits, 1)
+    share = math.acos(least) / math.pi  # of the bits in which vectors at the threshold differ
+    kept = (1 - share) ** (bits / parts)
+    meet = min(kept * (1 + bits / parts * share / (1 - share)), 1 - 1e-9)
+    cuts = max(math.ceil(math.log(MISSED) / math.log(1 - meet) / parts), 2)
+    random = np.random.default_rng(9)
+    tables = [order[i::parts] for order in (np.arange(bits), *(random.permutation(bits) for _ in range(cuts - 1)))
+              for i in range(parts)]
     coded = saved(classes.select("key", code("embedding").alias("code")), "codes")
     masks = [sum(1 << int(b) for b in table) for table in tables]
     signed = lambda x: x - (1 << 64) if x >= 1 << 63 else x
@@ -103,8 +109,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     left = coded.select("key", "code", F.explode(probes).alias("p")).select("key", "code", "p.t", "p.part")
     right = coded.select(F.col("key").alias("key_b"), F.col("code").alias("code_b"), F.explode(exact).alias("p")).select(
         "key_b", "code_b", "p.t", "p.part")
-    # vectors at the threshold differ in about this share of bits; four deviations are added
-    share = math.acos(least) / math.pi
+    # four deviations above the bits in which vectors at the threshold differ
     reach = math.ceil(bits * share + 4 * math.sqrt(bits * share * (1 - share)))
     pairs = (left.join(right, ["t", "part"]).where("key < key_b")
              .where(F.bit_count(F.col("code").bitwiseXOR(F.col("code_b"))) <= reach).select("key", "key_b").distinct())
