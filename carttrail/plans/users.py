@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from carttrail.operators import users
 from carttrail.plans.sessions import load_events
-from carttrail.runtime import input_key, unless_missing, work_dir
+from carttrail.runtime import input_key, run_name, unless_missing, work_dir
+from carttrail.streaming.sinks import latest_per_key
 
 END = users.DEFAULT_END
 
@@ -51,18 +52,27 @@ def user_segments(spark: SparkSession, data_dir: str, end: str = END) -> DataFra
 
 def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,
                        output: str | None = None) -> DataFrame:
-    """Build the user feature table and write it partitioned by feature_dt.
+    """Build the user feature table for ``end``, store it and return its rows.
 
-    A rerun for the same ``end`` replaces that partition (dynamic partition
-    overwrite), so the rows of a user_id are replaced, never duplicated.
+    Each run is stored beside the earlier ones; :func:`stored_user_features` reads one row per user.
     """
     out = output or work_dir(spark, "user_features", input_key(data_dir))
     table = users.user_feature_table(load_events(spark, data_dir), end)
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feature_dt").parquet(out))
+    run = run_name()
+    table.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(out)
+    return spark.read.schema(table.schema).parquet(f"{out}/run={run}") if _has_run(spark, out, run) else \
+        spark.createDataFrame([], table.schema)
+
+
+def _has_run(spark: SparkSession, output: str, run: str) -> bool:
+    """Whether a run stored any row; a run without users leaves no partition."""
     try:
-        stored = spark.read.parquet(out).filter(F.col("feature_dt") == F.to_date(F.lit(end)))
-    except AnalysisException as error:  # no user in the window, so no partition was written
+        return not spark.read.parquet(f"{output}/run={run}").isEmpty()
+    except AnalysisException as error:
         unless_missing(error)
-        return spark.createDataFrame([], table.schema)
-    return stored.select(*table.columns)
+        return False
+
+
+def stored_user_features(spark: SparkSession, output: str) -> DataFrame:
+    """The stored feature table: for every user the row of the newest run that had the user."""
+    return latest_per_key(spark.read.parquet(output), ["user_id"], "run").drop("run")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,7 +29,7 @@ WORK_DIR_CONF = "carttrail.work.dir"
 # Layout version of everything under the work folder (tables, bundles, stream
 # checkpoints).  A change to a stream's state or a stored format bumps it, so
 # a new release never resumes from an incompatible checkpoint.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 _local_fallback: dict[str, str] = {}
 
@@ -101,3 +102,8 @@ def unless_missing(error: AnalysisException) -> None:
 def fresh_name(prefix: str) -> str:
     """A unique folder name for one run."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def run_name() -> str:
+    """A unique name for one run; later runs have larger names."""
+    return f"r-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -13,10 +13,11 @@ the reason, and a file whose header lacks a required column is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.functions.columns import parse_event_time
+from carttrail.runtime import run_name
 from carttrail.sources.tables import EVENT_FIELDS
 
 MAX_BROADCAST_FILES = 200_000
@@ -136,11 +137,35 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
     return checked
 
 
-def write_ingested(events: DataFrame, quarantine: DataFrame, output: str) -> None:
-    """Write both tables partitioned by file; a rerun of a file replaces its partitions."""
-    for table, name in ((events, "events"), (quarantine, "quarantine")):
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(f"{output}/{name}"))
+def missing_columns(lines: DataFrame) -> DataFrame:
+    """One row per file: ``file_name`` and ``missing``, the required columns that its header lacks."""
+    header = F.transform(split_fields(normalize_line(F.col("line"))), lambda h: F.trim(h))
+    named = (lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line"))
+             .select("file_name", F.coalesce(header, F.array().cast("array<string>")).alias("header")))
+    return named.select("file_name", F.array_except(
+        F.array(*[F.lit(name) for name in EVENT_FIELDS]), "header").alias("missing"))
+
+
+def write_ingested(files: DataFrame, events: DataFrame, quarantine: DataFrame, output: str) -> None:
+    """Write one run: its events, its quarantined lines and, last, the list of its files.
+
+    A run counts only once its list is written.  From then on it replaces every earlier run of the
+    same files, also of those that now have no valid line.
+    """
+    run = run_name()
+    for table, name in ((events, "events"), (quarantine, "quarantine"), (files, "files")):
+        table.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{output}/{name}")
+
+
+def read_ingested(spark: SparkSession, output: str, name: str = "events") -> DataFrame:
+    """The ``events``, ``quarantine`` or ``files`` of every file, each from the newest run that read it."""
+    newest = spark.read.parquet(f"{output}/files").groupBy("file_name").agg(F.max("run").alias("run"))
+    return spark.read.parquet(f"{output}/{name}").join(newest, ["file_name", "run"], "left_semi").drop("run")
+
+
+def failed_files(spark: SparkSession, output: str) -> DataFrame:
+    """The files that were rejected whole, with the columns that their headers lack."""
+    return read_ingested(spark, output, "files").where(F.size("missing") > 0)
 
 
 def read_export_files(spark, path: str) -> DataFrame:
