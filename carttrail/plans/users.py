@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carttrail.operators import users
 from carttrail.plans.sessions import load_events
-from carttrail.runtime import input_key, run_name, unless_missing, work_dir
+from carttrail.runtime import input_key, run_name, work_dir
 from carttrail.streaming.sinks import latest_per_key
 
 END = users.DEFAULT_END
@@ -60,17 +60,9 @@ def user_feature_table(spark: SparkSession, data_dir: str, end: str = END,
     table = users.user_feature_table(load_events(spark, data_dir), end)
     run = run_name()
     table.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(out)
-    return spark.read.schema(table.schema).parquet(f"{out}/run={run}") if _has_run(spark, out, run) else \
-        spark.createDataFrame([], table.schema)
-
-
-def _has_run(spark: SparkSession, output: str, run: str) -> bool:
-    """Whether a run stored any row; a run without users leaves no partition."""
-    try:
-        return not spark.read.parquet(f"{output}/run={run}").isEmpty()
-    except AnalysisException as error:
-        unless_missing(error)
-        return False
+    # with a schema, a run without users can be read too
+    columns = T.StructType([*table.schema.fields, T.StructField("run", T.StringType())])
+    return spark.read.schema(columns).parquet(out).where(F.col("run") == run).select(*table.columns)
 
 
 def stored_user_features(spark: SparkSession, output: str) -> DataFrame:

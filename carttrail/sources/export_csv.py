@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carttrail.functions.columns import parse_event_time
 from carttrail.runtime import run_name
-from carttrail.sources.tables import EVENT_FIELDS
+from carttrail.sources.tables import EVENT_FIELDS, SHOP_EVENTS_SCHEMA
 
 MAX_BROADCAST_FILES = 200_000
 
@@ -37,6 +37,14 @@ INTEGER_PATTERN = "\\A[+-]?[0-9]+\\z"
 OUTPUT_COLUMNS = ["file_name", "line_no", *EVENT_FIELDS]
 
 
+STORED = {
+    "events": "file_name string, line_no long, " + ", ".join(
+        f"{name} {SHOP_EVENTS_SCHEMA[name].dataType.simpleString()}" for name in EVENT_FIELDS),
+    "quarantine": "file_name string, line_no long, line string, reason string",
+    "files": "file_name string, missing array<string>",
+}
+
+
 def normalize_line(c: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     no_bom = F.regexp_replace(c, "\\A\\x{FEFF}", "")
@@ -159,8 +167,10 @@ def write_ingested(files: DataFrame, events: DataFrame, quarantine: DataFrame, o
 
 def read_ingested(spark: SparkSession, output: str, name: str = "events") -> DataFrame:
     """The ``events``, ``quarantine`` or ``files`` of every file, each from the newest run that read it."""
-    newest = spark.read.parquet(f"{output}/files").groupBy("file_name").agg(F.max("run").alias("run"))
-    return spark.read.parquet(f"{output}/{name}").join(newest, ["file_name", "run"], "left_semi").drop("run")
+    # with a schema, a table that has no row yet can be read too
+    stored = lambda table: spark.read.schema(f"{STORED[table]}, run string").parquet(f"{output}/{table}")
+    newest = stored("files").groupBy("file_name").agg(F.max("run").alias("run"))
+    return stored(name).join(newest, ["file_name", "run"], "left_semi").drop("run")
 
 
 def failed_files(spark: SparkSession, output: str) -> DataFrame:
