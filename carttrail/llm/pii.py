@@ -125,7 +125,7 @@ def _may_hide(text: str) -> bool:
     if not text.isascii() and UNUSUAL.search(text):
         return True
     low = text.lower()
-    return ("dot" in low or "@" in low and re.search(r"[\[({<]\x20?@", low) is not None
+    return ("dot" in low or re.search(r"[\[({<]\x20?\.", low) is not None or "@" in low and re.search(r"[\[({<]\x20?@", low) is not None
             or re.search(r"[\[({<]\x20?at\x20?[\])}>]", low) is not None
             or sum(low.count(word) for word in DIGITS) + len(re.findall(r"[0-9](?=[\x20-][0-9a-z])", low)) >= 6)
 

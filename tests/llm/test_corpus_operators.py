@@ -76,6 +76,15 @@ def test_personal_data_open_and_disguised():
     assert pii.mask("look at the dot here") == "look at the dot here"
 
 
+@pytest.mark.parametrize("text, source", [
+    ("write to jo@mail[.]org now", "jo@mail[.]org"), ("host 10[.]0[.]0[.]1 is up", "10[.]0[.]0[.]1"),
+    ("jo at mail (.) org", "jo at mail (.) org")])
+def test_bracketed_dots_hide_nothing(text, source):
+    # all identifiers are made up
+    (_, start, end, plain), = pii.all_spans(text)
+    assert text[start:end] == source and not plain
+
+
 def test_token_counts_equal_whole_encoding(spark):
     from tokenizers import Tokenizer
 
