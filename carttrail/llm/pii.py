@@ -6,7 +6,8 @@ through transducers: look-alike letters and digits become ASCII, invisible
 characters go, "at" and "dot" in brackets or between words become ``@`` and
 ``.``, and spelled-out digits become digits.  Every normalised character knows
 the source characters it stands for, so what is found in the normalised text is
-reported as a span of the source.
+reported as a span of the source.  A plain "at" before a domain counts unless
+the words around it are those of ordinary prose ("look at the dot here").
 
 Defined cases: null and empty texts have no spans; overlapping finds of
 different kinds are all reported; a disguised find that overlaps a plain one of
@@ -40,18 +41,41 @@ LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚ
 FOLD = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
                      | {chr(zero + d): str(d) for zero in (0x660, 0x6F0, 0x966) for d in range(10)})
 INVISIBLE = "­​‌‍⁠﻿"
-UNUSUAL = re.compile("[" + "".join(map(chr, FOLD)).replace("\\", "") + INVISIBLE + "]")
-WORD = "(?:" + "|".join(w for w in DIGITS if w != "plus") + "|[0-9])"
+UNUSUAL = re.compile("[" + "".join(map(chr, FOLD)).replace("\\", "") + INVISIBLE
+                     + "ſıİ]")  # the last three equal s and i when case is ignored
+SPELLED = "(?:" + "|".join(w for w in DIGITS if w != "plus") + ")"
+WORD = f"(?:{SPELLED}|[0-9])"
 DOT = r"(?:\x20dot\x20|\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?)"
-# between plain words "at" counts only before a domain that ends like one, so that "look at the dot here" stays
+LABEL = "[A-Za-z0-9-]{1,63}"
 ENDING = r"(?:com|org|net|edu|gov|info|[A-Za-z]{2})(?![A-Za-z0-9])"
+# any other domain: not a web address, the start of an open email address or a sentence that begins without a space
+LOOSE_ENDING = r"(?-i:[a-z]{2,24}|[A-Z]{2,24})(?![A-Za-z0-9@/_%+])"
+ARTICLES = r"(?:the|an?|this|that|these|those|each|every|any|some|one|my|your|his|her|its|our|their|www)\b"
+OCTET = rf"(?:[0-9]{{1,3}}|{SPELLED}(?:[\x20-]{SPELLED}){{0,2}})"
 DISGUISE = re.compile(
-    rf"(?P<digits>(?<![A-Za-z0-9])(?:plus[\x20-]|\+\x20?)?{WORD}(?:[\x20-]{WORD}){{6,}}(?![A-Za-z0-9]))"
+    rf"(?P<ip>(?<![A-Za-z0-9.]){OCTET}(?:(?:{DOT}|\.){OCTET}){{3}}(?![A-Za-z0-9]))"
+    rf"|(?P<digits>(?<![A-Za-z0-9])(?:plus[\x20-]|\+\x20?)?{WORD}(?:[\x20-]{WORD}){{6,}}(?![A-Za-z0-9]))"
     r"|(?P<at>\x20{0,2}[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20{0,2}"
-    rf"|(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{{1,63}}(?:{DOT}[A-Za-z0-9-]{{1,63}}){{0,4}}{DOT}{ENDING}))"
+    rf"|(?<=[A-Za-z0-9])\x20at\x20(?={LABEL}(?:{DOT}{LABEL}){{0,4}}{DOT}{ENDING}))"
+    rf"|(?P<loose>(?<=[A-Za-z0-9])\x20at\x20(?!{ARTICLES})(?={LABEL}(?:(?:{DOT}|\.){LABEL}){{0,4}}(?:{DOT}|\.){LOOSE_ENDING}))"
     r"|(?P<dot>\x20{0,2}[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20{0,2}|(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9]))"
     rf"|(?P<gone>[{INVISIBLE}]+)", re.IGNORECASE)
-DIGIT_TOKEN = re.compile("|".join(DIGITS) + r"|[0-9+]", re.IGNORECASE)
+TOKEN = re.compile(DOT + "|" + "|".join(DIGITS) + r"|[0-9+.]", re.IGNORECASE)
+# words that stand before "at" in ordinary prose, and so are not taken for the name in an address
+PROSE = frozenset("""
+    a about act aim aimed all am and angry are arrive arrived arrives available away back bad based be been being best better
+    bought but buy call called check click date day days down event expert find first for found free from good great had
+    happened has have held her here hers him his home i if in is it items join joined just last later laugh learn least less
+    live lived lives located look looked looking looks made me meet meeting met more most music not now of off on one
+    online only open or order out over page people pm point pointed posted price prices published read register running said
+    sat see seen shout sign site sit sold someone something start started starting starts stay stayed still
+    stood stop story studied study surprised taught that the them then there these things this those time times to today
+    together tomorrow up us used video visit was watch we website week well went were what when where which while who work
+    worked working works write year years yesterday you yours""".split())
+# what every text with a disguise holds, in lower case
+HINTS = [re.compile(hint) for hint in (
+    r"[\[({<]\x20?(?:at|dot|@|\.)\x20?[\])}>]", r"\x20dot\x20", rf"\x20at\x20[a-z0-9-]{{1,63}}(?:{DOT}|\.)",
+    rf"(?:[\x20-]{WORD}){{6}}", rf"\.{SPELLED}(?![a-z])|(?<![a-z]){SPELLED}\.[0-9]")]
 
 
 def _luhn(digits: str) -> bool:
@@ -94,12 +118,15 @@ class Normalised:
         self.parts, self.places, self.sources, self.length = [], [], [], 0
         at = 0
         for m in DISGUISE.finditer(folded):
+            if m["loose"] and re.split("[^a-z]", folded[max(m.start() - 64, 0):m.start()].lower())[-1] in PROSE:
+                continue
             self._add(folded[at:m.start()], at, None)
-            if m["digits"]:
-                for token in DIGIT_TOKEN.finditer(folded, m.start(), m.end()):
-                    self._add(DIGITS.get(token[0].lower(), token[0]), token.start(), token.end())
+            if m["digits"] or m["ip"]:
+                for token in TOKEN.finditer(folded, m.start(), m.end()):
+                    digit = DIGITS.get(token[0].lower(), token[0])
+                    self._add(digit if len(digit) == 1 else ".", token.start(), token.end())
             elif not m["gone"]:
-                self._add("@" if m["at"] else ".", m.start(), m.end())
+                self._add("." if m["dot"] else "@", m.start(), m.end())
             at = m.end()
         self.changed |= at > 0
         self._add(folded[at:], at, None)
@@ -125,9 +152,7 @@ def _may_hide(text: str) -> bool:
     if not text.isascii() and UNUSUAL.search(text):
         return True
     low = text.lower()
-    return ("dot" in low or re.search(r"[\[({<]\x20?\.", low) is not None or "@" in low and re.search(r"[\[({<]\x20?@", low) is not None
-            or re.search(r"[\[({<]\x20?at\x20?[\])}>]", low) is not None
-            or sum(low.count(word) for word in DIGITS) + len(re.findall(r"[0-9](?=[\x20-][0-9a-z])", low)) >= 6)
+    return any(hint.search(low) for hint in HINTS)
 
 
 def all_spans(text: str) -> list[tuple[str, int, int, bool]]:

@@ -85,6 +85,23 @@ def test_bracketed_dots_hide_nothing(text, source):
     assert text[start:end] == source and not plain
 
 
+@pytest.mark.parametrize("text, source", [
+    ("ask jo at mail.org today", "jo at mail.org"), ("ask jo at mail dot dev today", "jo at mail dot dev"),
+    ("on one two seven dot zero dot zero dot one now", "one two seven dot zero dot zero dot one"),
+    ("on 127.zero.zero.one now", "127.zero.zero.one")])
+def test_identifiers_in_plain_words(text, source):
+    # all identifiers are made up
+    (_, start, end, plain), = pii.all_spans(text)
+    assert text[start:end] == source and not plain
+
+
+@pytest.mark.parametrize("text", [
+    "look at the dot here", "read more at example.com", "he was good at maths.Then he left", "code by jo at example.com/jo",
+    "they stood at one dot there", "values 0.5 0.7 0.9 1"])
+def test_ordinary_prose_is_not_masked(text):
+    assert pii.mask(text) == text
+
+
 def test_token_counts_equal_whole_encoding(spark):
     from tokenizers import Tokenizer
 
