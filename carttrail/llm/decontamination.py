@@ -1,14 +1,15 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
 A seed mask looks at some of a few neighbouring words and ignores the others, so
-it still matches where an ignored word was replaced.  The masked word hashes of
+it still matches where an ignored word was replaced.  Wherever enough words of a
+window agree, at least one mask fits between the replaced ones.  The masked word hashes of
 all documents meet those of the benchmark items in one join; around every hit
 the two texts are laid side by side and a window in which enough words agree
 confirms the overlap.  Everything runs in Spark expressions.
 
 Defined cases: null and empty texts hold nothing; words are compared without
-case and ASCII punctuation; items shorter than a mask are not looked for, since
-so few words prove nothing; shorter items than the window must agree as a whole;
+case and ASCII punctuation; items of fewer than eight words are not looked for, since
+so few prove nothing; shorter items than the window must agree as a whole;
 repeated rows give one result; an empty benchmark gives an empty result.
 """
 
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from carttrail.llm.inputs import read_corpus_table, saved, whole_text
 
-MASKS = ("11011011", "1110010111")
+MASKS = ("111111", "1101111", "11110011", "1100010111", "1110001011")
 WINDOW, PERCENT = 16, 80
+LEAST_WORDS = 8  # that are laid side by side
 BROADCAST_ROWS = 1_000_000  # seeds of the benchmark that are sent to every task, about 32 MB
 
 
@@ -57,6 +59,7 @@ def _best_windows(aligned: DataFrame) -> DataFrame:
     same = F.transform(F.sequence(start, end - 1), lambda j: F.when(
         F.get("item_codes", j) == F.get("codes", j + F.col("shift")), 1).otherwise(0))
     side_by_side = aligned.select("doc_id", "item_id", (start + F.col("shift")).alias("first"), _once(same).alias("same"))
+    side_by_side = side_by_side.where(F.size("same") >= LEAST_WORDS)
     size = F.least(F.lit(WINDOW), F.size("same"))
     windows = F.transform(F.sequence(F.lit(0), F.size("same") - size), lambda s: F.struct(
         F.aggregate(F.slice("same", s + 1, size), F.lit(0), lambda a, b: a + b).alias("matched"),

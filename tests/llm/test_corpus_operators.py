@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -137,6 +138,22 @@ def test_benchmark_passage_with_replaced_words(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(documents(spark, texts), benchmark).orderBy("doc_id").collect()] == [1, 2, 3, 4]
 
 
+def test_every_fifth_word_replaced(spark):
+    item, other = prose(5, 30), prose(6, 200)
+    leaked = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    row, = decontamination.find_overlaps(documents(spark, [" ".join(other[:50] + leaked + other[50:])]), benchmark).collect()
+    assert (row.doc_id, row.item_id, row.matched, row.compared) == (0, 1, 13, 16)
+
+
+def test_masks_fit_every_accepted_window():
+    for n in range(decontamination.LEAST_WORDS, decontamination.WINDOW + 1):
+        replaced = max(k for k in range(n) if 100 * (n - k) >= decontamination.PERCENT * n)
+        for gone in itertools.combinations(range(n), replaced):
+            assert any(all(at + i not in gone for i, bit in enumerate(mask) if bit == "1")
+                       for mask in decontamination.MASKS for at in range(n - len(mask) + 1)), (n, gone)
+
+
 def test_chat_layouts_and_round_trip(spark):
     tricky = "\\### Assistant: </turn> ok \\b\\h"  # invented text that looks like the template
     records = [{"messages": [{"role": "user", "content": tricky}, {"role": "assistant", "content": tricky}]},
