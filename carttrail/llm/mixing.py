@@ -18,7 +18,7 @@ get a rate each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,8 +72,8 @@ def fit_domains(labelled: pd.DataFrame) -> DomainModel:
 
 
 def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
-                 tolerance: float = 1e-6, most_steps: int = 60) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens`` (words), ``posterior`` by domain, ``rate`` and
+                 tolerance: float = 1e-6, most_steps: int = 60, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per document: the ``carried`` columns, ``n_tokens`` (words), ``posterior`` by domain, ``rate`` and
     ``copies``, a whole number whose expectation is the rate."""
 
     @F.arrow_udf("n_tokens long, p array<double>")
@@ -84,7 +84,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
             yield pa.StructArray.from_arrays([pa.array(n), pa.ListArray.from_arrays(ends, pa.array(p.ravel()))],
                                              names=["n_tokens", "p"])
 
-    members = saved(docs.select("doc_id", membership(whole_text()).alias("m")).select("doc_id", "m.*"), "membership")
+    members = saved(docs.select(*carried, membership(whole_text()).alias("m")).select(*carried, "m.*"), "membership")
     every = range(len(model.domains))
 
     def tokens(rate: F.Column) -> np.ndarray:
@@ -105,7 +105,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
             rate = F.greatest(F.lit(0.0), rate - step)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return members.select(
-        "doc_id", "n_tokens", F.map_from_arrays(F.lit(model.domains), F.col("p")).alias("posterior"),
+        *carried, "n_tokens", F.map_from_arrays(F.lit(model.domains), F.col("p")).alias("posterior"),
         rate.alias("rate")).withColumn("copies", F.floor(F.col("rate") + chance))
 
 
@@ -116,12 +116,17 @@ def labelled_languages(docs: DataFrame, labels: DataFrame, most: int = 4000) ->
             .join(F.broadcast(ids), "doc_id").toPandas())
 
 
-def mix_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rates that bring the languages of ``docs`` to their target shares of all words."""
+def mix_languages(docs: DataFrame, labels: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Rates that bring the languages of ``docs`` to their target shares of all words, beside the ``carried`` columns."""
     labelled = labelled_languages(docs, labels)
     if labelled.empty:
         labelled = pd.DataFrame({"text": [""], "domain": ["unknown"]})
-    return mixing_rates(docs, fit_domains(labelled), LANGUAGE_TARGETS)
+    return mixing_rates(docs, fit_domains(labelled), LANGUAGE_TARGETS, carried=carried)
+
+
+def repeated(docs: DataFrame) -> DataFrame:
+    """Every document as often as its ``copies`` say; those with none are left out."""
+    return docs.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy")
 
 
 def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

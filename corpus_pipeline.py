@@ -1,4 +1,4 @@
-"""The cleaning pipeline for a training corpus: five stages from raw documents to mixing rates.
+"""The cleaning pipeline for a training corpus: five stages from raw documents to a mixed corpus.
 
 Every stage takes the documents that the one before it kept.  ``run`` writes each
 stage's result as Parquet in the shared work folder and hands it on from there.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carttrail.llm.decontamination import drop_contaminated
 from carttrail.llm.inputs import read_corpus_table, saved
 from carttrail.llm.minhash_dedup import drop_near_duplicates
-from carttrail.llm.mixing import mix_languages
+from carttrail.llm.mixing import mix_languages, repeated
 from carttrail.llm.pii import masked
 from carttrail.llm.quality import learned_quality
 
@@ -41,9 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return out.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def add_mixing_rates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Say for each document how often training should read it, so that languages meet their target shares."""
-    return mix_languages(docs, read_corpus_table(spark, data_dir, "labels"))
+def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out or repeat documents so that languages meet their target shares; each keeps its columns and gets its rate."""
+    return repeated(mix_languages(docs, read_corpus_table(spark, data_dir, "labels"), carried=docs.columns))
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
     ("near_duplicates", keep_one_of_near_duplicates),
     ("decontamination", drop_benchmark_passages),
     ("personal_data", mask_personal_data),
-    ("mixing", add_mixing_rates),
+    ("mixing", mix_documents),
 ]
 
 

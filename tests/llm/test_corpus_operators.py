@@ -200,6 +200,16 @@ def test_mixing_meets_targets(spark):
     assert min(r.rate for r in rows) > 0.99
 
 
+def test_mixed_documents_keep_their_text_and_are_repeated(spark):
+    docs = documents(spark, ["a", "b", "c"]).withColumn("copies", F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), (F.col("doc_id") + 1).cast("int")))
+    assert sorted(r.text for r in mixing.repeated(docs).collect()) == ["b", "c", "c", "c"]
+
+
+def test_pipeline_returns_the_cleaned_texts(spark, sf001):
+    rows = corpus_pipeline.run(spark, sf001).groupBy("doc_id", "text", "lang", "source", "copies").count().collect()
+    assert rows and all(r.text and r["count"] == r.copies for r in rows)
+
+
 QUERIES = [mixing.language_mixing_rates, pii.document_identifiers, embedding_dedup.near_duplicate_embeddings,
            decontamination.contaminated_documents, minhash_dedup.near_duplicate_documents,
            lm_scoring.documents_like_good_ones, toxicity.document_toxicity, token_counts.document_token_counts,
@@ -216,4 +226,5 @@ def test_empty_tables_give_empty_results(spark, sf001, tmp_path_factory, query):
 
 def test_pipeline_on_rows_with_nulls(spark, odd):
     kept = corpus_pipeline.run(spark, odd)
-    assert 0 < kept.count() < 1000 and kept.where("rate is null or copies < 1").count() == 0
+    different = kept.agg(F.sum(1 / F.col("copies"))).first()[0]  # a document stands there as often as its copies say
+    assert 0 < different < 1000 and kept.where("rate is null or copies < 1").count() == 0
