@@ -128,6 +128,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert found[60].component_id == 0 and not found[60].kept and found[87].kept
 
 
+def test_near_vectors_meet_in_the_tables_of_large_inputs(spark):
+    r = np.random.default_rng(4)
+    base = r.normal(size=(1500, 64)) + r.normal(size=64)  # vectors with a common direction
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = r.normal(size=base.shape)
+    away -= (away * base).sum(1, keepdims=True) * base
+    pairs = np.concatenate([base, 0.951 * base + (1 - 0.951 ** 2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)])
+    table = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_vectors(table, expected=20_000_000).where("n_links > 0").count()
+    assert found >= 0.98 * ((pairs @ pairs.T >= 0.95).sum(1) > 1).sum()
+
+
 def test_benchmark_passage_with_replaced_words(spark):
     item, other = prose(5, 30), prose(6, 200)
     leaked = [w if i % 9 else "changed" for i, w in enumerate(item)]
