@@ -88,8 +88,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    bad = saved(find_overlaps(docs, benchmark).select(F.col("doc_id").alias("bad_id")).distinct(), "contaminated")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    # ids may be missing or repeated, so the text belongs to the key
+    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_code")))
+    overlaps = find_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    bad = saved(overlaps.select(F.col("doc_id").alias("bad_key")).distinct(), "contaminated")
+    return keyed.join(bad, keyed["row_key"].eqNullSafe(bad["bad_key"]), "left_anti").drop("row_key")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,14 @@ def test_every_fifth_word_replaced(spark):
     assert (row.doc_id, row.item_id, row.matched, row.compared) == (0, 1, 13, 16)
 
 
+def test_clean_documents_with_missing_or_repeated_ids_stay(spark):
+    item, other = " ".join(prose(5, 30)), " ".join(prose(6, 30))
+    docs = spark.createDataFrame([(None, item), (None, other), (7, item), (7, other), (8, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, other), (7, other), (8, None)}
+
+
 def test_masks_fit_every_accepted_window():
     for n in range(decontamination.LEAST_WORDS, decontamination.WINDOW + 1):
         replaced = max(k for k in range(n) if 100 * (n - k) >= decontamination.PERCENT * n)
