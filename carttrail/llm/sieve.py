@@ -1,18 +1,21 @@
 """A bitmap of fixed size that tells which codes may belong to a set.
 
 Tasks ask it before they send rows, so that most rows that can't matter never
-travel.  It never denies a member.  Its 32 MB are the same for every table: the
+travel.  It never denies a member.  Its 16 MB are the same for every table: the
 fuller it gets, the more rows pass, and the exact join or count behind it does
 more of the work.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BITS = 28
+SLOT_BITS = 27
 CHUNK_BITS = 15  # slots that one row of Spark's bitmap functions holds
 
 
@@ -21,7 +24,7 @@ def slots(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def slot_of(code: str):
+def slot_of(code: str) -> Column:
     """The slot of a column of codes, kept as signed longs."""
     return F.shiftrightunsigned(code, 64 - SLOT_BITS)
 
@@ -37,8 +40,25 @@ class Sieve:
         bits = np.zeros((1 << (SLOT_BITS - CHUNK_BITS), (1 << CHUNK_BITS) // 8), np.uint8)
         for row in rows:
             bits[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
-        self._bits = slots_table.sparkSession.sparkContext.broadcast(bits.ravel())
+        packed = zlib.compress(bits.tobytes(), 1)  # a bitmap of a small table is nearly empty
+        self._packed = slots_table.sparkSession.sparkContext.broadcast(packed)
+        self._bits = None
 
     def passes(self, codes: np.ndarray) -> np.ndarray:
+        if self._bits is None:  # once in each task
+            self._bits = np.frombuffer(zlib.decompress(self._packed.value), np.uint8)
         place = slots(codes)
-        return (self._bits.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+        return (self._bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def close(self) -> None:
+        """Free the bitmap everywhere, once no later job asks it."""
+        self._packed.destroy()
+
+    def admits(self, code: str) -> Column:
+        """Whether each row's code, a long, passes."""
+
+        @F.arrow_udf("boolean")
+        def test(codes: pa.Array) -> pa.Array:
+            return pa.array(self.passes(np.array(codes).view(np.uint64)))
+
+        return test(code)

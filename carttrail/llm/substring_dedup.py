@@ -3,12 +3,14 @@
 Every text is cut into blocks of half a passage, which are indexed.  A passage
 that repeats holds at least one whole block of the earlier document, so a
 rolling window over the later one must meet it: these meetings are the anchors.
-Around anchors of two documents or more, the runs of ``width`` words are compared
-exactly; overlapping equal runs make up the maximal repeats, and every word of a
-repeat goes from all documents but the one with the smallest ``doc_id``.
+Anchors that two documents share are extended to maximal repeats in two steps.  First
+whole stretches around anchors are compared, cut at places that their own words
+choose, so that copies are cut alike.  Of equal stretches only the one in the
+smallest ``doc_id`` is then compared again, run by run of ``width`` words.  Every
+word of a repeat goes from all documents but the one with the smallest ``doc_id``.
 
-Blocks and anchors pass between tasks as bits of fixed-size bitmaps, and only the
-runs near an anchor are shuffled.  Equal runs are compared by two 64-bit codes.
+Blocks, anchors and first stretches pass between tasks as bits of fixed-size
+bitmaps; what is compared is compared exactly, by two codes of 96 bits together.
 
 Defined cases: words are parted by white space and otherwise compared as they are;
 null and empty texts have no words; texts shorter than a passage stay whole; a
@@ -20,6 +22,7 @@ than ``doc_id`` and ``text`` are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.llm.inputs import read_corpus_table, saved, whole_text
-from carttrail.llm.sieve import Sieve, slots
-from carttrail.llm.word_codes import WHITE_SPACE, slices
-from carttrail.llm.word_spans import WordSpans, run_codes, word_spans
+from carttrail.llm.sieve import Sieve, slot_of, slots
+from carttrail.llm.word_codes import WHITE_SPACE, mix64, slices
+from carttrail.llm.word_spans import WordSpans, range_codes, run_codes, word_spans
 
-ROWS_OUT = 1 << 18
+ROWS_OUT = 1 << 16
+STRETCH = 8  # runs in a stretch, on average
 
 
 def _runs(words: WordSpans, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +63,11 @@ def _block_slots(block: int):
     return index
 
 
+def _other_slot(codes: np.ndarray) -> np.ndarray:
+    """Codes whose slots are new, so that windows that shared a block's slot by chance part again."""
+    return mix64(codes + np.uint64(1))
+
+
 def _anchor_slots(block: int, blocks: Sieve):
     """Slots in which a rolling window of a text meets an indexed block, once for each text."""
 
@@ -68,7 +77,7 @@ def _anchor_slots(block: int, blocks: Sieve):
                 words = word_spans(part, WHITE_SPACE)
                 codes, whole = _runs(words, block)
                 met = np.flatnonzero(whole & blocks.passes(codes))
-                slot, text = slots(codes[met]), words.pieces[met]
+                slot, text = slots(_other_slot(codes[met])), words.pieces[met]
                 order = np.lexsort((slot, text))
                 slot, text = slot[order], text[order]
                 new = np.ones(len(slot), bool)
@@ -78,73 +87,135 @@ def _anchor_slots(block: int, blocks: Sieve):
     return probe
 
 
-def _passages(width: int, block: int, anchors: Sieve):
-    """Runs of ``width`` words that hold an anchor: two codes, the document and the place."""
+class Near(NamedTuple):
+    words: WordSpans
+    starts: np.ndarray  # runs of ``width`` words that hold an anchor, by their first word
+    cuts: np.ndarray    # numbers of those runs that open a stretch
+
+
+def _near(part: pa.Array, width: int, block: int, anchors: Sieve) -> Near:
+    words = word_spans(part, WHITE_SPACE)
+    n = len(words.codes)
+    if n < width:
+        return Near(words, np.zeros(0, np.int64), np.zeros(0, np.int64))
+    seen = np.concatenate([[0], np.cumsum(anchors.passes(_other_slot(run_codes(words.codes, block))))])
+    step = width - block + 1
+    starts = np.flatnonzero((words.pieces[:n - width + 1] == words.pieces[width - 1:]) & (seen[step:] > seen[:-step]))
+    opens = mix64(words.codes[starts]) % np.uint64(STRETCH) == 0
+    opens[:1] = True
+    opens[1:] |= (np.diff(starts) > 1) | (np.diff(words.pieces[starts]) > 0)
+    return Near(words, starts, np.flatnonzero(opens))
+
+
+def _stretches(near: Near, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the words that each stretch of runs covers."""
+    return near.starts[near.cuts], near.starts[np.append(near.cuts[1:], len(near.starts))[:len(near.cuts)] - 1] + width
+
+
+def _first_code(codes: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+    return mix64(codes + mix64(row_ids.view(np.uint64)))
+
+
+def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None, repeated: Sieve | None = None):
+    """Ranges of words to compare: whole stretches, or the runs of the stretches that are first of their kind.
+
+    ``repeated`` leaves out ranges whose code occurs only once.
+    """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
+            at, row_ids = 0, np.asarray(batch.column("row_id"))
             for part in slices(batch.column("text")):
-                words = word_spans(part, WHITE_SPACE)
-                codes, _ = _runs(words, block)
-                if len(words.codes) >= width:
-                    runs, whole = _runs(words, width)
-                    seen = np.concatenate([[0], np.cumsum(anchors.passes(codes))])
-                    near = seen[width - block + 1:] > seen[:len(seen) - (width - block + 1)]
-                    place = np.flatnonzero(whole & near)
-                    check = run_codes(words.codes, width, seed=1)
-                    for cut in range(0, len(place), ROWS_OUT):
-                        here = place[cut:cut + ROWS_OUT]
-                        text = words.pieces[here]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(runs[here].view(np.int64)), pa.array(check[here].view(np.int64)),
-                             batch.column("doc_id").take(pa.array(text + at)), batch.column("row_id").take(pa.array(text + at)),
-                             pa.array((here - words.offsets[text]).astype(np.int32))],
-                            names=["code", "check", "doc_id", "row_id", "place"])
+                near = _near(part, width, block, anchors)
+                codes, texts = near.words.codes, near.words.pieces
+                start, end = _stretches(near, width)
+                if firsts is not None:
+                    new = firsts.passes(_first_code(range_codes(codes, start, end), row_ids[at + texts[start]]))
+                    start = near.starts[np.repeat(new, np.diff(np.append(near.cuts, len(near.starts))))]
+                    end = start + width
+                if repeated is not None:
+                    again = repeated.passes(range_codes(codes, start, end))
+                    start, end = start[again], end[again]
+                for cut in range(0, len(start), ROWS_OUT):
+                    a, b = start[cut:cut + ROWS_OUT], end[cut:cut + ROWS_OUT]
+                    text = pa.array(at + texts[a])
+                    check = range_codes(codes, a, b, seed=1) >> np.uint64(32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(range_codes(codes, a, b).view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32)),
+                         batch.column("doc_id").take(text), batch.column("row_id").take(text),
+                         pa.array((a - near.words.offsets[texts[a]]).astype(np.int32)), pa.array((b - a).astype(np.int32))],
+                        names=["code", "check", "doc_id", "row_id", "place", "size"])
                 at += len(part)
 
     return extend
 
 
-def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
-    """Every run of ``width`` words that also starts in a document with a smaller ``doc_id``.
+def _first_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, row_ids = (np.array(batch.column(c)) for c in ("code", "row_id"))
+        yield from _slots_out(slots(_first_code(codes.view(np.uint64), row_ids)))
+
+
+def _met_again(slots_table: DataFrame) -> DataFrame:
+    return slots_table.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1").select("slot")
+
+
+def _first_holders(ranges: DataFrame) -> DataFrame:
+    """For equal ranges the row with the smallest ``doc_id``, and the largest ``doc_id``."""
+    holder = F.min(F.struct("doc_id", "row_id"))
+    first = ranges.groupBy("code", "check").agg(holder.alias("first"), F.max("doc_id").alias("last"))
+    return saved(first.select("code", "check", F.col("first.doc_id").alias("first"), "first.row_id", "last"), "firsts")
+
+
+def _held_before(ranges: DataFrame, first: DataFrame) -> DataFrame:
+    """The ranges whose words a document with a smaller ``doc_id`` holds as well."""
+    shared = first.where("first < last").select("code", "check", "first")
+    return ranges.join(shared, ["code", "check"]).where("doc_id > first").select("row_id", "place", "size")
+
+
+def repeated_ranges(docs: DataFrame, width: int = 50) -> DataFrame:
+    """Ranges that cover every run of ``width`` words that also starts in a document with a smaller ``doc_id``.
 
-    ``docs`` has ``doc_id``, ``row_id`` and ``text``.  Returns ``row_id`` and ``place``, the number of the run's first word.
+    ``docs`` has ``doc_id``, ``row_id`` (long) and ``text``.  Returns ``row_id``, ``place``, the number of the
+    range's first word, and ``size`` in words.
     """
     block = width // 2
+    docs = docs.where("doc_id is not null")
     texts = docs.select("text")
     blocks = Sieve(texts.mapInArrow(_block_slots(block), "slot long"))
     met = texts.mapInArrow(_anchor_slots(block, blocks), "slot long")
-    anchors = Sieve(met.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1").select("slot"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = (docs.where("doc_id is not null")
-            .mapInArrow(_passages(width, block, anchors), f"code long, check long, doc_id {kind}, row_id long, place int"))
-    first = (runs.groupBy("code", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").drop("last"))
-    return runs.join(first, ["code", "check"]).where("doc_id > first").select("row_id", "place")
+    anchors = Sieve(_met_again(met))
+    blocks.close()
+    columns = f"code long, check int, doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_id long, place int, size int"
+    stretches = docs.mapInArrow(_ranges(width, block, anchors), columns)
+    first = _first_holders(stretches)
+    firsts = Sieve(first.select("code", "row_id").mapInArrow(_first_slots, "slot long"))
+    runs = docs.mapInArrow(_ranges(width, block, anchors, firsts), columns)
+    repeated = Sieve(_met_again(runs.select(slot_of("code").alias("slot"))))
+    runs = docs.mapInArrow(_ranges(width, block, anchors, firsts, repeated), columns)
+    return _held_before(stretches, first).unionByName(_held_before(runs, _first_holders(runs)))
 
 
-def _cleaned(width: int):
-    """Arrow function: text and places of repeated runs to the word count, the words removed and the text left."""
+def _cleaned():
+    """Arrow function: text and repeated ranges to the word count, the words removed and the text left."""
 
     @F.arrow_udf("n_words long, n_removed long, text string")
-    def clean(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         counts, removed, left = [], [], []
         at = 0
         for part in slices(texts):
             words = word_spans(part, WHITE_SPACE)
+            data = words.data.data
             for i in range(len(part)):
                 lo, hi = words.offsets[i], words.offsets[i + 1]
                 kept = np.ones(hi - lo, bool)
-                if places[at + i].is_valid:
-                    begin = np.asarray(places[at + i].values)
-                    steps = np.zeros(hi - lo + 1, np.int64)
-                    np.add.at(steps, begin, 1)
-                    np.add.at(steps, begin + width, -1)
+                if ranges[at + i].is_valid:
+                    found = ranges[at + i].values
+                    place, size = np.asarray(found.field("place")), np.asarray(found.field("size"))
+                    steps = np.bincount(place, minlength=hi - lo + 1) - np.bincount(place + size, minlength=hi - lo + 1)
                     kept = np.cumsum(steps)[:-1] == 0
                 counts.append(hi - lo)
                 removed.append(hi - lo - int(kept.sum()))
-                data = words.data.data
                 left.append(b" ".join(data[a:b] for a, b in zip(words.starts[lo:hi][kept].tolist(),
                                                                 words.ends[lo:hi][kept].tolist(), strict=True)))
             at += len(part)
@@ -158,10 +229,12 @@ def _cleaned(width: int):
 def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left, its words joined by one space."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("row_id"), whole_text().alias("text"))
-    places = (saved(repeated_passages(rows, width), "repeats").distinct()
-              .groupBy("row_id").agg(F.collect_list("place").alias("places")))
-    return (rows.join(places, "row_id", "left").select("doc_id", _cleaned(width)("text", "places").alias("c"))
-            .select("doc_id", "c.*"))
+    ranges = saved(repeated_ranges(rows, width), "repeats")
+    changed = Sieve(ranges.select(slot_of("row_id").alias("slot"))).admits("row_id")  # other texts need no join
+    ranges = ranges.distinct().groupBy("row_id").agg(F.collect_list(F.struct("place", "size")).alias("ranges"))
+    whole = rows.where(~changed).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    found = rows.where(changed).join(ranges, "row_id", "left").unionByName(whole)
+    return found.select("doc_id", _cleaned()("text", "ranges").alias("c")).select("doc_id", "c.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

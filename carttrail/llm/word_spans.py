@@ -6,7 +6,6 @@ between words; only the words' codes and places are kept for a whole text.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +25,9 @@ class WordSpans(NamedTuple):
     offsets: np.ndarray  # words of text i are those from offsets[i] to offsets[i + 1]
 
 
-@lru_cache(maxsize=4)
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for at least ``n`` places."""
-    return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
-
-
-def _enough(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return powers(1 << max(int(n - 1).bit_length(), 16))
+    """Powers of the hash base and of its inverse, for ``n`` places."""
+    return _powers(_BASE, max(n, 1)), _powers(_BASE_INVERSE, max(n, 1))
 
 
 def word_spans(texts: pa.Array, separators: bytes, breaks: bytes = b"", lower: bool = False) -> WordSpans:
@@ -63,7 +57,7 @@ def word_spans(texts: pa.Array, separators: bytes, breaks: bytes = b"", lower: b
         begins[cuts] = inside[cuts]
         stops[cuts - 1] = inside[cuts - 1]
         first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        up, down = _enough(len(block))
+        up, down = powers(len(block))
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[block] * up[:len(block)], out=sums[1:])
         codes.append(mix64((sums[last] - sums[first]) * down[first]))
@@ -92,11 +86,15 @@ def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
 
 
-def run_codes(codes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
-    """Code of the ``width`` words from each word on; the last ``width - 1`` places have none."""
-    if len(codes) < width:
-        return np.zeros(0, np.uint64)
-    up, down = _enough(len(codes))
+def range_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Code of the words from ``starts`` to before ``ends``, for each pair of word numbers."""
+    up, down = powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(mix64(codes + np.uint64(seed)) * up[:len(codes)], out=sums[1:])
-    return mix64((sums[width:] - sums[:-width]) * down[:len(codes) - width + 1])
+    return mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def run_codes(codes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Code of the ``width`` words from each word on; the last ``width - 1`` places have none."""
+    starts = np.arange(max(len(codes) - width + 1, 0))
+    return range_codes(codes, starts, starts + width, seed)
