@@ -1,7 +1,7 @@
 """A bitmap of fixed size that tells which codes may belong to a set.
 
 Tasks ask it before they send rows, so that most rows that can't matter never
-travel.  It never denies a member.  Its 16 MB are the same for every table: the
+travel.  It never denies a member.  Its size is the same for every table: the
 fuller it gets, the more rows pass, and the exact join or count behind it does
 more of the work.
 """
@@ -15,44 +15,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BITS = 27
+SLOT_BITS = 27    # 16 MB, unless a caller asks for more
 CHUNK_BITS = 15  # slots that one row of Spark's bitmap functions holds
 
 
-def slots(codes: np.ndarray) -> np.ndarray:
+def slots(codes: np.ndarray, slot_bits: int = SLOT_BITS) -> np.ndarray:
     """The slot of each unsigned 64-bit code."""
-    return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return (codes >> np.uint64(64 - slot_bits)).astype(np.int64)
 
 
-def slot_of(code: str) -> Column:
+def slot_of(code: str, slot_bits: int = SLOT_BITS) -> Column:
     """The slot of a column of codes, kept as signed longs."""
-    return F.shiftrightunsigned(code, 64 - SLOT_BITS)
+    return F.shiftrightunsigned(code, 64 - slot_bits)
 
 
 class Sieve:
     """Holds the slots of a table; ``passes`` tells which codes fall into one of them."""
 
-    def __init__(self, slots_table: DataFrame):
+    def __init__(self, slots_table: DataFrame, slot_bits: int = SLOT_BITS):
         """``slots_table`` has one column ``slot``; repeated slots are fine."""
+        self._slot_bits = slot_bits
         chunk = F.shiftright("slot", CHUNK_BITS)
         rows = (slots_table.select(chunk.alias("chunk"), F.col("slot").bitwiseAND((1 << CHUNK_BITS) - 1).alias("bit"))
                 .repartition("chunk").groupBy("chunk").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-        bits = np.zeros((1 << (SLOT_BITS - CHUNK_BITS), (1 << CHUNK_BITS) // 8), np.uint8)
+        bits = np.zeros((1 << (slot_bits - CHUNK_BITS), (1 << CHUNK_BITS) // 8), np.uint8)
         for row in rows:
             bits[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
         packed = zlib.compress(bits.tobytes(), 1)  # a bitmap of a small table is nearly empty
-        self._packed = slots_table.sparkSession.sparkContext.broadcast(packed)
-        self._bits = None
+        self._bits = slots_table.sparkSession.sparkContext.broadcast([packed, None])
 
     def passes(self, codes: np.ndarray) -> np.ndarray:
-        if self._bits is None:  # once in each task
-            self._bits = np.frombuffer(zlib.decompress(self._packed.value), np.uint8)
-        place = slots(codes)
-        return (self._bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+        held = self._bits.value  # a worker process keeps it from task to task, so it is unpacked once
+        if held[1] is None:
+            held[:] = None, np.frombuffer(zlib.decompress(held[0]), np.uint8)
+        place = slots(codes, self._slot_bits)
+        return (held[1][place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
     def close(self) -> None:
         """Free the bitmap everywhere, once no later job asks it."""
-        self._packed.destroy()
+        self._bits.destroy()
 
     def admits(self, code: str) -> Column:
         """Whether each row's code, a long, passes."""

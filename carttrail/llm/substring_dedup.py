@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from carttrail.llm.inputs import read_corpus_table, saved, whole_text
 from carttrail.llm.sieve import Sieve, slot_of, slots
 from carttrail.llm.word_codes import WHITE_SPACE, mix64, slices
-from carttrail.llm.word_spans import WordSpans, range_codes, run_codes, word_spans
+from carttrail.llm.word_spans import BLOCK_BYTES, WordSpans, range_codes, run_codes, word_spans
 
 ROWS_OUT = 1 << 16
+SLOT_BITS = 28  # bitmaps of 32 MB
 STRETCH = 8  # runs in a stretch, on average
 
 
@@ -54,11 +55,11 @@ def _block_slots(block: int):
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), BLOCK_BYTES):
                 words = word_spans(part, WHITE_SPACE)
                 codes, whole = _runs(words, block)
                 place = np.arange(len(codes)) - words.offsets[words.pieces[:len(codes)]]
-                yield from _slots_out(np.unique(slots(codes[whole & (place % block == 0)])))
+                yield from _slots_out(np.unique(slots(codes[whole & (place % block == 0)], SLOT_BITS)))
 
     return index
 
@@ -73,11 +74,11 @@ def _anchor_slots(block: int, blocks: Sieve):
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), BLOCK_BYTES):
                 words = word_spans(part, WHITE_SPACE)
                 codes, whole = _runs(words, block)
                 met = np.flatnonzero(whole & blocks.passes(codes))
-                slot, text = slots(_other_slot(codes[met])), words.pieces[met]
+                slot, text = slots(_other_slot(codes[met]), SLOT_BITS), words.pieces[met]
                 order = np.lexsort((slot, text))
                 slot, text = slot[order], text[order]
                 new = np.ones(len(slot), bool)
@@ -112,8 +113,9 @@ def _stretches(near: Near, width: int) -> tuple[np.ndarray, np.ndarray]:
     return near.starts[near.cuts], near.starts[np.append(near.cuts[1:], len(near.starts))[:len(near.cuts)] - 1] + width
 
 
-def _first_code(codes: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-    return mix64(codes + mix64(row_ids.view(np.uint64)))
+def _first_code(codes: np.ndarray, doc_codes: np.ndarray) -> np.ndarray:
+    """Code of a stretch together with the document that holds it first."""
+    return mix64(codes + mix64(doc_codes.view(np.uint64)))
 
 
 def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None, repeated: Sieve | None = None):
@@ -124,13 +126,13 @@ def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None,
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, row_ids = 0, np.asarray(batch.column("row_id"))
-            for part in slices(batch.column("text")):
+            at, doc_codes = 0, np.asarray(batch.column("doc_code"))
+            for part in slices(batch.column("text"), BLOCK_BYTES):
                 near = _near(part, width, block, anchors)
                 codes, texts = near.words.codes, near.words.pieces
                 start, end = _stretches(near, width)
                 if firsts is not None:
-                    new = firsts.passes(_first_code(range_codes(codes, start, end), row_ids[at + texts[start]]))
+                    new = firsts.passes(_first_code(range_codes(codes, start, end), doc_codes[at + texts[start]]))
                     start = near.starts[np.repeat(new, np.diff(np.append(near.cuts, len(near.starts))))]
                     end = start + width
                 if repeated is not None:
@@ -152,8 +154,8 @@ def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None,
 
 def _first_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes, row_ids = (np.array(batch.column(c)) for c in ("code", "row_id"))
-        yield from _slots_out(slots(_first_code(codes.view(np.uint64), row_ids)))
+        codes, doc_codes = (np.array(batch.column(c)) for c in ("code", "doc_code"))
+        yield from _slots_out(slots(_first_code(codes.view(np.uint64), doc_codes), SLOT_BITS))
 
 
 def _met_again(slots_table: DataFrame) -> DataFrame:
@@ -161,10 +163,8 @@ def _met_again(slots_table: DataFrame) -> DataFrame:
 
 
 def _first_holders(ranges: DataFrame) -> DataFrame:
-    """For equal ranges the row with the smallest ``doc_id``, and the largest ``doc_id``."""
-    holder = F.min(F.struct("doc_id", "row_id"))
-    first = ranges.groupBy("code", "check").agg(holder.alias("first"), F.max("doc_id").alias("last"))
-    return saved(first.select("code", "check", F.col("first.doc_id").alias("first"), "first.row_id", "last"), "firsts")
+    """The smallest and the largest ``doc_id`` that holds each range."""
+    return saved(ranges.groupBy("code", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "firsts")
 
 
 def _held_before(ranges: DataFrame, first: DataFrame) -> DataFrame:
@@ -180,18 +180,18 @@ def repeated_ranges(docs: DataFrame, width: int = 50) -> DataFrame:
     range's first word, and ``size`` in words.
     """
     block = width // 2
-    docs = docs.where("doc_id is not null")
+    docs = docs.where("doc_id is not null").withColumn("doc_code", F.xxhash64("doc_id"))
     texts = docs.select("text")
-    blocks = Sieve(texts.mapInArrow(_block_slots(block), "slot long"))
+    blocks = Sieve(texts.mapInArrow(_block_slots(block), "slot long"), SLOT_BITS)
     met = texts.mapInArrow(_anchor_slots(block, blocks), "slot long")
-    anchors = Sieve(_met_again(met))
+    anchors = Sieve(_met_again(met), SLOT_BITS)
     blocks.close()
     columns = f"code long, check int, doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_id long, place int, size int"
     stretches = docs.mapInArrow(_ranges(width, block, anchors), columns)
     first = _first_holders(stretches)
-    firsts = Sieve(first.select("code", "row_id").mapInArrow(_first_slots, "slot long"))
+    firsts = Sieve(first.select("code", F.xxhash64("first").alias("doc_code")).mapInArrow(_first_slots, "slot long"), SLOT_BITS)
     runs = docs.mapInArrow(_ranges(width, block, anchors, firsts), columns)
-    repeated = Sieve(_met_again(runs.select(slot_of("code").alias("slot"))))
+    repeated = Sieve(_met_again(runs.select(slot_of("code", SLOT_BITS).alias("slot"))), SLOT_BITS)
     runs = docs.mapInArrow(_ranges(width, block, anchors, firsts, repeated), columns)
     return _held_before(stretches, first).unionByName(_held_before(runs, _first_holders(runs)))
 
@@ -203,7 +203,7 @@ def _cleaned():
     def clean(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         counts, removed, left = [], [], []
         at = 0
-        for part in slices(texts):
+        for part in slices(texts, BLOCK_BYTES):
             words = word_spans(part, WHITE_SPACE)
             data = words.data.data
             for i in range(len(part)):
@@ -230,7 +230,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left, its words joined by one space."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("row_id"), whole_text().alias("text"))
     ranges = saved(repeated_ranges(rows, width), "repeats")
-    changed = Sieve(ranges.select(slot_of("row_id").alias("slot"))).admits("row_id")  # other texts need no join
+    changed = Sieve(ranges.select(slot_of("row_id", SLOT_BITS).alias("slot")), SLOT_BITS).admits("row_id")  # other texts need no join
     ranges = ranges.distinct().groupBy("row_id").agg(F.collect_list(F.struct("place", "size")).alias("ranges"))
     whole = rows.where(~changed).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
     found = rows.where(changed).join(ranges, "row_id", "left").unionByName(whole)

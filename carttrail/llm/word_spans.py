@@ -1,6 +1,6 @@
 """Words with their places and 64-bit codes, read block by block so that long texts need little extra memory.
 
-Texts are read as one buffer of UTF-8 bytes.  Blocks of about a megabyte end
+Texts are read as one buffer of UTF-8 bytes.  Blocks of a quarter of a megabyte end
 between words; only the words' codes and places are kept for a whole text.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from carttrail.llm.word_codes import _BASE, _BASE_INVERSE, _BYTE_CODES, _FOLD, _powers, _separator_table, buffer_of, mix64
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 class WordSpans(NamedTuple):

@@ -44,6 +44,8 @@ def rows_with_repeats(seed, width):
             words += passage[cut:] + [word() for _ in range(r.randrange(12))]
         rows.append((doc_id, r.choice([" ", "\n", " \t"]).join(words)))
     rows += [(1001, rows[-1][1]), (1002, "same " * (2 * width)), (1003, "same " * (3 * width)), rows[8]]
+    # a repeated doc_id with another text around the same passage
+    rows += [(rows[-1][0], "x y z " + rows[-1][1]), (2, " ".join(shared[1])), (rows[9][0], " ".join(shared[1] + shared[0]))]
     return rows
 
 
