@@ -115,7 +115,7 @@ def log_totals_from(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _mean(total: str, count: str) -> Column:
-    return F.coalesce(F.round(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), 4).cast("double"),
+    return F.coalesce(F.round(F.try_divide(F.col(total).cast("decimal(28,5)"), F.col(count).cast("decimal(20,0)")), 4).cast("double"),
                       F.lit(0.0))
 
 
