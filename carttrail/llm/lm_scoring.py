@@ -3,7 +3,8 @@
 Two word-bigram models, one of the target documents and one of all documents,
 share a hashed vocabulary and the same smoothing.  A document's score is its
 mean loss per word under the target model less that under the background model;
-the lower, the more it reads like the target.
+the lower, the more it reads like the target.  A document that a model has counted
+is judged by the counts of all others, so its score doesn't tell that it was counted.
 
 Counting covers every word of every document: each task sums its part of the
 count tables, and the sums meet block by block.  The tables grow with the square
@@ -49,18 +50,33 @@ def slots(texts: pa.Array, vocabulary: int, pairs: int) -> tuple[np.ndarray, np.
     return (codes % np.uint64(vocabulary)).astype(np.int64), pair.astype(np.int64), offsets
 
 
+def own_counts(slot: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every word, how often its slot occurs in its own text."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    _, same, counts = np.unique((text << 40) + slot, return_inverse=True, return_counts=True)
+    return counts[same]
+
+
 @dataclass
 class BigramModel:
     words: np.ndarray
     pairs: np.ndarray
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Negative log probability of every word after the one before it."""
-        single = (self.words[word] + 1) / (self.words.sum(dtype=np.float64) + len(self.words))
+    def losses(self, word: np.ndarray, pair: np.ndarray, offsets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Negative log probability of every word after the one before it.
+
+        ``counted`` marks the texts that the model has counted; each of them is judged by the counts of all others.
+        """
+        sizes = np.diff(offsets)
+        inside = np.repeat(counted, sizes)
+        words = np.maximum(self.words[word] - inside * own_counts(word, offsets), 0)
+        pairs = np.maximum(self.pairs[pair] - inside * own_counts(pair, offsets), 0)
+        total = self.words.sum(dtype=np.float64) - inside * np.repeat(sizes, sizes)
+        single = (words + 1) / (total + len(self.words))
         context = np.zeros(len(word))
-        context[1:] = self.words[word[:-1]]
+        context[1:] = words[:-1]
         context[offsets[:-1][offsets[:-1] < len(word)]] = 0
-        known = np.minimum(self.pairs[pair], context)
+        known = np.minimum(pairs, context)
         return -np.log((known + PRIOR * single) / (context + PRIOR))
 
 
@@ -112,23 +128,33 @@ def fit(docs: DataFrame, target: Column) -> tuple[BigramModel, BigramModel]:
     return tuple(BigramModel(c[:vocabulary].astype(np.float32), c[vocabulary:].astype(np.float32)) for c in counts)
 
 
-def score_documents(docs: DataFrame, target: BigramModel, background: BigramModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score``."""
+def score_documents(docs: DataFrame, target: BigramModel, background: BigramModel,
+                    in_target: Column | None = None) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score``.
+
+    For the documents that the models were fitted on, ``in_target`` tells which the target model has counted.  Their own
+    counts are taken out, so that a score tells likeness and not membership.  Without it the documents are new to both.
+    """
+    new = in_target is None
 
     @F.arrow_udf("n_words long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = [np.zeros((3, 0))]
-            for part in slices(texts):
-                word, pair, offsets = slots(part, len(target.words), len(target.pairs))
-                counts = np.diff(offsets)
-                sums = [np.diff(np.append(0, np.cumsum(m.losses(word, pair, offsets)))[offsets]) for m in (target, background)]
-                out.append(np.stack([counts, *(s / np.maximum(counts, 1) for s in sums)]))
-            n, a, b = np.concatenate(out, axis=1)
-            yield pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(a), pa.array(b)],
-                                             names=["n_words", "target_loss", "background_loss"])
-
-    return (docs.select("doc_id", losses(whole_text()).alias("l")).select("doc_id", "l.*")
+    def losses(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        out, at = [np.zeros((3, 0))], 0
+        marks = np.asarray(marks.to_pylist(), bool)
+        for part in slices(texts):
+            word, pair, offsets = slots(part, len(target.words), len(target.pairs))
+            counts = np.diff(offsets)
+            counted = marks[at:at + len(part)], np.full(len(part), not new)
+            at += len(part)
+            sums = [np.diff(np.append(0, np.cumsum(m.losses(word, pair, offsets, c)))[offsets])
+                    for m, c in zip((target, background), counted, strict=True)]
+            out.append(np.stack([counts, *(s / np.maximum(counts, 1) for s in sums)]))
+        n, a, b = np.concatenate(out, axis=1)
+        return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(a), pa.array(b)],
+                                          names=["n_words", "target_loss", "background_loss"])
+
+    mark = F.lit(False) if new else F.coalesce(in_target, F.lit(False))
+    return (docs.select("doc_id", losses(whole_text(), mark).alias("l")).select("doc_id", "l.*")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
@@ -138,4 +164,4 @@ def documents_like_good_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     good = (labels.where("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True)))
     # one way of joining at every size; the side that is hashed holds only ids
     marked = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
-    return score_documents(docs, *fit(marked, F.col("good")))
+    return score_documents(marked, *fit(marked, F.col("good")), F.col("good"))

@@ -198,6 +198,18 @@ def test_language_model_prefers_its_target(spark):
     assert score[40] == score[41] == 0
 
 
+def test_counted_documents_are_judged_by_all_others(spark):
+    texts = [" ".join(prose(i % 2, 60)[i:]) for i in range(20)] + ["one one one", "", None]
+    goal = F.col("doc_id") % 4 == 0
+    docs = documents(spark, texts)
+    found = {r.doc_id: tuple(r) for r in lm_scoring.score_documents(docs, *lm_scoring.fit(docs, goal), goal).collect()}
+    assert len(found) == len(texts)
+    for left_out in (0, 1, 8, 20):  # models that never saw the text, in tables of the same size
+        others = documents(spark, [" " * len(t) if i == left_out else t for i, t in enumerate(texts)])
+        alone = lm_scoring.score_documents(docs.where(F.col("doc_id") == left_out), *lm_scoring.fit(others, goal)).first()
+        assert tuple(alone) == pytest.approx(found[left_out], rel=1e-6)
+
+
 def test_classifiers_on_held_out_texts():
     import pyarrow as pa
 
