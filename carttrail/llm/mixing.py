@@ -13,11 +13,15 @@ for its target keeps its size and the others are repeated.
 Defined cases: null and empty texts have no tokens and the posterior of the
 labelled documents as a whole; domains without a target keep their tokens;
 targets for domains that no labelled document has are ignored; repeated rows
-get a rate each.
+get a rate each.  Where no rates meet the targets, as when all documents are alike,
+the nearest ones in the least-squares sense are returned with a warning.  Columns of
+the documents may have any name; the results replace those of the same name.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +36,8 @@ from carttrail.llm.word_codes import PUNCTUATION, slices, word_codes
 
 BUCKETS = 1 << 16
 EVIDENCE = 30  # a text counts as at most so many independent words
+SAVE_EVERY = 20  # steps after which the rates so far are stored
+RESULTS = ("n_tokens", "posterior", "rate", "copies")
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
@@ -72,7 +78,7 @@ def fit_domains(labelled: pd.DataFrame) -> DomainModel:
 
 
 def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
-                 tolerance: float = 1e-6, most_steps: int = 60, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+                 tolerance: float = 1e-6, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per document: the ``carried`` columns, ``n_tokens`` (words), ``posterior`` by domain, ``rate`` and
     ``copies``, a whole number whose expectation is the rate."""
 
@@ -84,7 +90,9 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
             yield pa.StructArray.from_arrays([pa.array(n), pa.ListArray.from_arrays(ends, pa.array(p.ravel()))],
                                              names=["n_tokens", "p"])
 
-    members = saved(docs.select(*carried, membership(whole_text()).alias("m")).select(*carried, "m.*"), "membership")
+    # the carried columns stay in a struct, so that their names can't meet those used here
+    doc = F.struct("doc_id", F.struct(*carried).alias("carried")).alias("doc")
+    members = saved(docs.select(doc, membership(whole_text()).alias("m")).select("doc", "m.*"), "membership")
     every = range(len(model.domains))
 
     def tokens(rate: F.Column) -> np.ndarray:
@@ -97,16 +105,26 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
     wanted = (share > 0) & (supply > 0)
     if wanted.any():
         goal = np.where(wanted, share * np.max(supply[wanted] / share[wanted]), supply)
-        for _ in range(most_steps):
+        step, before = 0, np.inf
+        while True:
             miss = np.where(supply > 0, (tokens(rate) - goal) / np.maximum(supply, 1e-9), 0.0)
             if np.abs(miss).max() < tolerance:
                 break
-            step = sum((F.col("p")[d] * float(miss[d]) for d in every), F.lit(0.0))
-            rate = F.greatest(F.lit(0.0), rate - step)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
+            squares = float((supply * miss ** 2).sum())
+            if squares > 0.98 * before:
+                warnings.warn(f"no rates meet the targets; tokens by domain are off by {dict(zip(model.domains, miss.round(4)))}",
+                              stacklevel=2)
+                break
+            rate = F.greatest(F.lit(0.0), rate - sum((F.col("p")[d] * float(miss[d]) for d in every), F.lit(0.0)))
+            step, before = step + 1, squares
+            if step % SAVE_EVERY == 0:
+                members = saved(members.withColumn("rate", rate), "rates")
+                rate = F.col("rate")
+    chance = F.pmod(F.xxhash64("doc.doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
+    kept = [F.col("doc.carried")[c].alias(c) for c in carried if c.lower() not in RESULTS]
     return members.select(
-        *carried, "n_tokens", F.map_from_arrays(F.lit(model.domains), F.col("p")).alias("posterior"),
-        rate.alias("rate")).withColumn("copies", F.floor(F.col("rate") + chance))
+        *kept, "n_tokens", F.map_from_arrays(F.lit(model.domains), F.col("p")).alias("posterior"),
+        rate.alias("rate"), F.floor(rate + chance).alias("copies"))
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame, most: int = 4000) -> pd.DataFrame:
@@ -126,7 +144,8 @@ def mix_languages(docs: DataFrame, labels: DataFrame, carried: Sequence[str] = (
 
 def repeated(docs: DataFrame) -> DataFrame:
     """Every document as often as its ``copies`` say; those with none are left out."""
-    return docs.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy")
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return docs.where("copies > 0").select(F.struct("*").alias("doc"), times.alias("copy")).select("doc.*")
 
 
 def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
