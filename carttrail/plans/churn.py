@@ -13,7 +13,7 @@ from carttrail.operators import churn, users
 from carttrail.operators.evaluation import roc_auc_value
 from carttrail.operators.sampling import add_split
 from carttrail.plans.sessions import load_events, write_table
-from carttrail.runtime import checkpoint_dir, fresh_name, input_key, unless_missing, work_dir
+from carttrail.runtime import checkpoint_dir, fresh_name, input_key, run_name, unless_missing, work_dir
 
 END = users.DEFAULT_END
 
@@ -31,51 +31,60 @@ def _fingerprint(table: DataFrame) -> str:
     return f"{row['n']}-{row['h'] or 0}"
 
 
-def ensure_churn_model(spark: SparkSession, data_dir: str, end: str = END):
-    """Load the saved churn model of this data and cutoff, fitting and saving it when missing.
+def _model_folder(spark: SparkSession, data_dir: str, end: str, table: DataFrame) -> str:
+    return work_dir(spark, "churn_model", f"{input_key(data_dir)}-{end}-{_fingerprint(table)}")
 
-    Models are saved into a new folder and recorded as complete afterwards, so
-    an interrupted save is never loaded.  Returns (model, user table, held-out
-    AUC or None).
+
+def train_churn_model(spark: SparkSession, data_dir: str, table: DataFrame, end: str = END) -> churn.ChurnModel:
+    """Fit the churn model on the user table, save it with its AUC on held-out users, and return it.
+
+    Each model gets a new folder that is recorded as complete afterwards, so an interrupted save is never loaded.
     """
-    table = _user_table(spark, data_dir, end)
-    root = work_dir(spark, "churn_model", f"{input_key(data_dir)}-{end}-{_fingerprint(table)}")
-    try:
-        names = sorted(r[0] for r in spark.read.text(f"{root}/complete").collect())
-    except AnalysisException as error:  # not trained yet for this data
-        unless_missing(error)
-        names = []
-    if names:
-        path = f"{root}/{names[0]}"
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        model = churn.ChurnModel(PipelineModel.load(f"{path}/pipeline"), meta["baselines"])
-        return model, table, meta.get("test_auc")
     if table.isEmpty():
         raise ValueError(f"no user has an event before {end} + 1 day: nothing to train on")
+    root, name = _model_folder(spark, data_dir, end, table), run_name()
     split = add_split(table, 0.2, 42, key="user_id", label="is_churn")
     model = churn.fit_churn(split.filter("split = 'train'"))
     test = churn.churn_probability(model, split.filter("split = 'test'"), "p")
     _, _, auc = roc_auc_value(test, "p", "is_churn")
-    name = fresh_name("r")
     model.pipeline.write().save(f"{root}/{name}/pipeline")
     meta = {"baselines": model.baselines, "test_auc": auc, "end": end}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
         .write.text(f"{root}/{name}/meta")
     spark.createDataFrame([(name,)], "value string").coalesce(1) \
         .write.mode("append").text(f"{root}/complete")
-    return model, table, auc
+    return model
+
+
+def saved_churn_model(spark: SparkSession, data_dir: str, table: DataFrame, end: str = END) -> churn.ChurnModel | None:
+    """The newest model that was trained on this user table, if there is one."""
+    root = _model_folder(spark, data_dir, end, table)
+    try:
+        newest = max((r[0] for r in spark.read.text(f"{root}/complete").collect()), default=None)
+    except AnalysisException as error:  # not trained yet for this data
+        unless_missing(error)
+        newest = None
+    if newest is None:
+        return None
+    meta = json.loads(spark.read.text(f"{root}/{newest}/meta").first()[0])
+    return churn.ChurnModel(PipelineModel.load(f"{root}/{newest}/pipeline"), meta["baselines"])
 
 
 def churn_prediction_table(spark: SparkSession, data_dir: str, end: str = END,
                            output: str | None = None) -> DataFrame:
-    """Per-user churn probability, Yes/No label, prediction date and three leading factors."""
-    model, table, _ = ensure_churn_model(spark, data_dir, end)
+    """Train the churn model, then give each user a probability, Yes/No label, prediction date and three leading factors."""
+    table = _user_table(spark, data_dir, end)
+    model = train_churn_model(spark, data_dir, table, end)
     rows = churn.prediction_rows(model, table, end)
     out = output or work_dir(spark, "churn_predictions", input_key(data_dir), fresh_name("run"))
     return write_table(rows, out)
 
 
 def churn_top_factors(spark: SparkSession, data_dir: str, end: str = END) -> DataFrame:
-    """(user_id, rank, feature, contribution): the three features that raise each churn probability most."""
-    model, table, _ = ensure_churn_model(spark, data_dir, end)
+    """(user_id, rank, feature, contribution): the three features that raise each churn probability most.
+
+    Explains the saved model of these users, and trains one only where there is none.
+    """
+    table = _user_table(spark, data_dir, end)
+    model = saved_churn_model(spark, data_dir, table, end) or train_churn_model(spark, data_dir, table, end)
     return churn.top_factors(model, table.select("user_id", *churn.ALL_FEATURES))

@@ -28,6 +28,17 @@ def test_churn_prediction_table_laws(spark, sf001):
     assert all(sorted(x["r"]) == [1, 2, 3] for x in ranks)
 
 
+def test_churn_table_trains_and_factors_reuse_the_model(spark, sf001, monkeypatch):
+    trained = []
+    monkeypatch.setattr(churn.churn, "GBT_CHURN_PARAMS", {"maxIter": 2, "maxDepth": 2, "seed": 42})
+    fit = churn.churn.fit_churn
+    monkeypatch.setattr(churn.churn, "fit_churn", lambda rows: trained.append(1) or fit(rows))
+    for _ in range(2):
+        churn.churn_prediction_table(spark, sf001, end="2019-10-20")
+    churn.churn_top_factors(spark, sf001, end="2019-10-20")
+    assert len(trained) == 2
+
+
 def test_batch_and_stream_scoring_laws(spark, sf001):
     batch = training.batch_score_sessions(spark, sf001).persist()
     assert batch.select("session_id").distinct().count() == batch.count()
