@@ -51,10 +51,6 @@ class Sieve:
         place = slots(codes, self._slot_bits)
         return (held[1][place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
-    def close(self) -> None:
-        """Free the bitmap everywhere, once no later job asks it."""
-        self._bits.destroy()
-
     def admits(self, code: str) -> Column:
         """Whether each row's code, a long, passes."""
 

@@ -30,12 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carttrail.llm.inputs import read_corpus_table, saved, whole_text
-from carttrail.llm.sieve import Sieve, slot_of, slots
+from carttrail.llm.sieve import SLOT_BITS, Sieve, slot_of, slots
 from carttrail.llm.word_codes import WHITE_SPACE, mix64, slices
 from carttrail.llm.word_spans import BLOCK_BYTES, WordSpans, range_codes, run_codes, word_spans
 
 ROWS_OUT = 1 << 16
-SLOT_BITS = 28  # bitmaps of 32 MB
 STRETCH = 8  # runs in a stretch, on average
 
 
@@ -45,9 +44,9 @@ def _runs(words: WordSpans, width: int, seed: int = 0) -> tuple[np.ndarray, np.n
     return codes, words.pieces[:len(codes)] == words.pieces[width - 1:]
 
 
-def _slots_out(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _codes_out(found: np.ndarray, name: str = "slot") -> Iterator[pa.RecordBatch]:
     for at in range(0, len(found), ROWS_OUT):
-        yield pa.RecordBatch.from_arrays([pa.array(found[at:at + ROWS_OUT])], names=["slot"])
+        yield pa.RecordBatch.from_arrays([pa.array(found[at:at + ROWS_OUT])], names=[name])
 
 
 def _block_slots(block: int):
@@ -59,18 +58,18 @@ def _block_slots(block: int):
                 words = word_spans(part, WHITE_SPACE)
                 codes, whole = _runs(words, block)
                 place = np.arange(len(codes)) - words.offsets[words.pieces[:len(codes)]]
-                yield from _slots_out(np.unique(slots(codes[whole & (place % block == 0)], SLOT_BITS)))
+                yield from _codes_out(np.unique(slots(codes[whole & (place % block == 0)], SLOT_BITS)))
 
     return index
 
 
-def _other_slot(codes: np.ndarray) -> np.ndarray:
+def _other_code(codes: np.ndarray) -> np.ndarray:
     """Codes whose slots are new, so that windows that shared a block's slot by chance part again."""
     return mix64(codes + np.uint64(1))
 
 
-def _anchor_slots(block: int, blocks: Sieve):
-    """Slots in which a rolling window of a text meets an indexed block, once for each text."""
+def _anchor_codes(block: int, blocks: Sieve):
+    """Codes of the rolling windows that meet an indexed block, once for each text."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +77,12 @@ def _anchor_slots(block: int, blocks: Sieve):
                 words = word_spans(part, WHITE_SPACE)
                 codes, whole = _runs(words, block)
                 met = np.flatnonzero(whole & blocks.passes(codes))
-                slot, text = slots(_other_slot(codes[met]), SLOT_BITS), words.pieces[met]
-                order = np.lexsort((slot, text))
-                slot, text = slot[order], text[order]
-                new = np.ones(len(slot), bool)
-                new[1:] = (slot[1:] != slot[:-1]) | (text[1:] != text[:-1])
-                yield from _slots_out(slot[new])
+                code, text = _other_code(codes[met]), words.pieces[met]
+                order = np.lexsort((code, text))
+                code, text = code[order], text[order]
+                new = np.ones(len(code), bool)
+                new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
+                yield from _codes_out(code[new].view(np.int64), "code")
 
     return probe
 
@@ -94,12 +93,15 @@ class Near(NamedTuple):
     cuts: np.ndarray    # numbers of those runs that open a stretch
 
 
-def _near(part: pa.Array, width: int, block: int, anchors: Sieve) -> Near:
+def _near(part: pa.Array, width: int, block: int, blocks: Sieve, anchors: Sieve) -> Near:
     words = word_spans(part, WHITE_SPACE)
     n = len(words.codes)
     if n < width:
         return Near(words, np.zeros(0, np.int64), np.zeros(0, np.int64))
-    seen = np.concatenate([[0], np.cumsum(anchors.passes(_other_slot(run_codes(words.codes, block))))])
+    windows = run_codes(words.codes, block)
+    anchor = blocks.passes(windows)  # by two independent slots, few windows pass both by chance
+    anchor[anchor] = anchors.passes(_other_code(windows[anchor]))
+    seen = np.concatenate([[0], np.cumsum(anchor)])
     step = width - block + 1
     starts = np.flatnonzero((words.pieces[:n - width + 1] == words.pieces[width - 1:]) & (seen[step:] > seen[:-step]))
     opens = mix64(words.codes[starts]) % np.uint64(STRETCH) == 0
@@ -118,7 +120,7 @@ def _first_code(codes: np.ndarray, doc_codes: np.ndarray) -> np.ndarray:
     return mix64(codes + mix64(doc_codes.view(np.uint64)))
 
 
-def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None, repeated: Sieve | None = None):
+def _ranges(width: int, block: int, blocks: Sieve, anchors: Sieve, firsts: Sieve | None = None, repeated: Sieve | None = None):
     """Ranges of words to compare: whole stretches, or the runs of the stretches that are first of their kind.
 
     ``repeated`` leaves out ranges whose code occurs only once.
@@ -128,7 +130,7 @@ def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None,
         for batch in batches:
             at, doc_codes = 0, np.asarray(batch.column("doc_code"))
             for part in slices(batch.column("text"), BLOCK_BYTES):
-                near = _near(part, width, block, anchors)
+                near = _near(part, width, block, blocks, anchors)
                 codes, texts = near.words.codes, near.words.pieces
                 start, end = _stretches(near, width)
                 if firsts is not None:
@@ -155,11 +157,12 @@ def _ranges(width: int, block: int, anchors: Sieve, firsts: Sieve | None = None,
 def _first_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes, doc_codes = (np.array(batch.column(c)) for c in ("code", "doc_code"))
-        yield from _slots_out(slots(_first_code(codes.view(np.uint64), doc_codes), SLOT_BITS))
+        yield from _codes_out(slots(_first_code(codes.view(np.uint64), doc_codes), SLOT_BITS))
 
 
-def _met_again(slots_table: DataFrame) -> DataFrame:
-    return slots_table.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1").select("slot")
+def _met_again(codes: DataFrame) -> DataFrame:
+    """Slots of the codes that occur more than once; whole codes are counted, as slots would meet by chance."""
+    return codes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select(slot_of("code", SLOT_BITS).alias("slot"))
 
 
 def _first_holders(ranges: DataFrame) -> DataFrame:
@@ -183,16 +186,15 @@ def repeated_ranges(docs: DataFrame, width: int = 50) -> DataFrame:
     docs = docs.where("doc_id is not null").withColumn("doc_code", F.xxhash64("doc_id"))
     texts = docs.select("text")
     blocks = Sieve(texts.mapInArrow(_block_slots(block), "slot long"), SLOT_BITS)
-    met = texts.mapInArrow(_anchor_slots(block, blocks), "slot long")
+    met = texts.mapInArrow(_anchor_codes(block, blocks), "code long")
     anchors = Sieve(_met_again(met), SLOT_BITS)
-    blocks.close()
     columns = f"code long, check int, doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_id long, place int, size int"
-    stretches = docs.mapInArrow(_ranges(width, block, anchors), columns)
+    stretches = docs.mapInArrow(_ranges(width, block, blocks, anchors), columns)
     first = _first_holders(stretches)
     firsts = Sieve(first.select("code", F.xxhash64("first").alias("doc_code")).mapInArrow(_first_slots, "slot long"), SLOT_BITS)
-    runs = docs.mapInArrow(_ranges(width, block, anchors, firsts), columns)
-    repeated = Sieve(_met_again(runs.select(slot_of("code", SLOT_BITS).alias("slot"))), SLOT_BITS)
-    runs = docs.mapInArrow(_ranges(width, block, anchors, firsts, repeated), columns)
+    runs = docs.mapInArrow(_ranges(width, block, blocks, anchors, firsts), columns)
+    repeated = Sieve(_met_again(runs), SLOT_BITS)
+    runs = docs.mapInArrow(_ranges(width, block, blocks, anchors, firsts, repeated), columns)
     return _held_before(stretches, first).unionByName(_held_before(runs, _first_holders(runs)))
 
 
