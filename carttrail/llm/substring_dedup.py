@@ -36,6 +36,7 @@ from carttrail.llm.word_spans import BLOCK_BYTES, WordSpans, range_codes, run_co
 
 ROWS_OUT = 1 << 16
 STRETCH = 8  # runs in a stretch, on average
+CLEANED = ["n_words", "n_removed", "text"]
 
 
 def _runs(words: WordSpans, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -198,32 +199,38 @@ def repeated_ranges(docs: DataFrame, width: int = 50) -> DataFrame:
     return _held_before(stretches, first).unionByName(_held_before(runs, _first_holders(runs)))
 
 
-def _cleaned():
-    """Arrow function: text and repeated ranges to the word count, the words removed and the text left."""
-
-    @F.arrow_udf("n_words long, n_removed long, text string")
-    def clean(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        counts, removed, left = [], [], []
-        at = 0
-        for part in slices(texts, BLOCK_BYTES):
-            words = word_spans(part, WHITE_SPACE)
-            data = words.data.data
-            for i in range(len(part)):
-                lo, hi = words.offsets[i], words.offsets[i + 1]
-                kept = np.ones(hi - lo, bool)
-                if ranges[at + i].is_valid:
-                    found = ranges[at + i].values
-                    place, size = np.asarray(found.field("place")), np.asarray(found.field("size"))
-                    steps = np.bincount(place, minlength=hi - lo + 1) - np.bincount(place + size, minlength=hi - lo + 1)
-                    kept = np.cumsum(steps)[:-1] == 0
-                counts.append(hi - lo)
-                removed.append(hi - lo - int(kept.sum()))
-                left.append(b" ".join(data[a:b] for a, b in zip(words.starts[lo:hi][kept].tolist(),
-                                                                words.ends[lo:hi][kept].tolist(), strict=True)))
-            at += len(part)
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
-            names=["n_words", "n_removed", "text"])
+def _clean(texts: pa.Array, ranges: pa.Array | None = None) -> pa.StructArray:
+    """Word count, words removed and the text left of each text; ``ranges`` are the repeated ones."""
+    counts, removed, left = [], [], []
+    at = 0
+    for part in slices(texts, BLOCK_BYTES):
+        words = word_spans(part, WHITE_SPACE)
+        data = words.data.data
+        for i in range(len(part)):
+            lo, hi = words.offsets[i], words.offsets[i + 1]
+            kept = np.ones(hi - lo, bool)
+            if ranges is not None and ranges[at + i].is_valid:
+                found = ranges[at + i].values
+                place, size = np.asarray(found.field("place")), np.asarray(found.field("size"))
+                steps = np.bincount(place, minlength=hi - lo + 1) - np.bincount(place + size, minlength=hi - lo + 1)
+                kept = np.cumsum(steps)[:-1] == 0
+            counts.append(hi - lo)
+            removed.append(hi - lo - int(kept.sum()))
+            left.append(b" ".join(data[a:b] for a, b in zip(words.starts[lo:hi][kept].tolist(),
+                                                            words.ends[lo:hi][kept].tolist(), strict=True)))
+        at += len(part)
+    return pa.StructArray.from_arrays(
+        [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
+        names=CLEANED)
+
+
+def _unchanged(changed: Sieve):
+    """The texts that hold no repeat, in one step, so that a task needs one Python process."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~changed.passes(np.array(batch.column("row_id")).view(np.uint64))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_clean(batch.column("text")).flatten()], names=["doc_id", *CLEANED])
 
     return clean
 
@@ -232,11 +239,17 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left, its words joined by one space."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("row_id"), whole_text().alias("text"))
     ranges = saved(repeated_ranges(rows, width), "repeats")
-    changed = Sieve(ranges.select(slot_of("row_id", SLOT_BITS).alias("slot")), SLOT_BITS).admits("row_id")  # other texts need no join
+    changed = Sieve(ranges.select(slot_of("row_id", SLOT_BITS).alias("slot")), SLOT_BITS)  # other texts need no join
     ranges = ranges.distinct().groupBy("row_id").agg(F.collect_list(F.struct("place", "size")).alias("ranges"))
-    whole = rows.where(~changed).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    found = rows.where(changed).join(ranges, "row_id", "left").unionByName(whole)
-    return found.select("doc_id", _cleaned()("text", "ranges").alias("c")).select("doc_id", "c.*")
+    cleaned = "n_words long, n_removed long, text string"
+
+    @F.arrow_udf(cleaned)
+    def clean(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return _clean(texts, ranges)
+
+    whole = rows.mapInArrow(_unchanged(changed), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {cleaned}")
+    found = rows.where(changed.admits("row_id")).join(ranges, "row_id", "left")
+    return found.select("doc_id", clean("text", "ranges").alias("c")).select("doc_id", "c.*").unionByName(whole)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
