@@ -49,9 +49,9 @@ def in_window(end: str) -> Column:
 
 
 def _exact_ratio(num: Column, den: Column, places: int, precision: int) -> Column:
-    """num / den rounded half up as decimal(precision, places); 0 when den is 0."""
+    """num / den rounded half up as decimal(precision, places); 0 when den is 0, NULL when the type can't hold it."""
     q = F.try_divide(num.cast("decimal(20,0)"), den.cast("decimal(20,0)"))
-    return F.coalesce(F.round(q, places), F.lit(0)).cast(f"decimal({precision},{places})")
+    return F.coalesce(F.round(q, places), F.lit(0)).try_cast(f"decimal({precision},{places})")
 
 
 def _rate(num: str, den: str) -> Column:
@@ -305,7 +305,7 @@ FROM shop_events WHERE {_w()} GROUP BY user_id
 USER_ENGAGEMENT_SQL = f"""
 SELECT user_id,
   count(DISTINCT nullif(user_session, ''))::INTEGER AS n_sessions,
-  ({_half_up("count(*)", "count(DISTINCT nullif(user_session, ''))", 2, 18)})::DECIMAL(8,2)
+  try_cast({_half_up("count(*)", "count(DISTINCT nullif(user_session, ''))", 2, 18)} AS DECIMAL(8,2))
     AS avg_events_per_session,
   (DATE '{DEFAULT_END}' - max((event_time AT TIME ZONE 'UTC')::DATE))::INTEGER AS recency_days,
   count(DISTINCT (event_time AT TIME ZONE 'UTC')::DATE)::INTEGER AS active_days

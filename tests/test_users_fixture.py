@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from carttrail.operators import users
 from carttrail.sources.tables import SHOP_EVENTS_SCHEMA
@@ -39,6 +40,20 @@ def test_profile_values(spark):
     assert u2["is_churn"] == 1
 
 
+def test_a_crawler_with_a_million_events_in_one_session_keeps_its_row(spark):
+    day = dt.datetime.fromisoformat("2019-10-05 12:00:00")
+    crawler = spark.range(1_000_000).select(
+        F.col("id").alias("event_id"), F.lit(day).alias("event_time"), F.lit("view").alias("event_type"),
+        F.lit(101).cast("long").alias("product_id"), F.lit("phone").alias("category_code"), F.lit("acme").alias("brand"),
+        F.lit(100.0).alias("price"), F.lit(9).cast("long").alias("user_id"), F.lit("bot").alias("user_session"))
+    table = users.user_engagement(crawler.unionByName(_events(spark)))
+    assert dict(table.dtypes)["avg_events_per_session"] == "decimal(8,2)"
+    rows = {r["user_id"]: r for r in table.collect()}
+    # the average, 1000000.00, has more digits than the column
+    assert tuple(rows[9]) == (9, 1, None, 17, 1)
+    assert float(rows[1]["avg_events_per_session"]) == 1.33
+
+
 def test_top_category_ties_to_smallest(spark):
     top = {r["user_id"]: r["top1_category"] for r in users.user_top_category(_events(spark)).collect()}
     assert top == {1: "desk", 2: None}
