@@ -36,6 +36,12 @@ class ChurnModel:
     baselines: dict
 
 
+def _with_average(df: DataFrame) -> DataFrame:
+    """The average of a crawler can be too large for the user table's column; here it is worked out as a double."""
+    average = F.try_divide(F.col("total_events").cast("double"), F.col("n_sessions").cast("double"))
+    return df.withColumn("avg_events_per_session", F.coalesce(F.col("avg_events_per_session").cast("double"), average))
+
+
 def _numeric(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x_{c}")
                             for c in CHURN_FEATURES],
@@ -44,7 +50,7 @@ def _numeric(df: DataFrame) -> DataFrame:
 
 def fit_churn(train: DataFrame, label: str = "is_churn") -> ChurnModel:
     """Fit the churn pipeline (category indexer, assembler, boosted trees)."""
-    data = _numeric(canonical_layout(train, "user_id")).withColumn("_label", F.col(label).cast("double"))
+    data = _numeric(_with_average(canonical_layout(train, "user_id"))).withColumn("_label", F.col(label).cast("double"))
     n_cats = data.select("_x_cat").distinct().count()
     indexer = StringIndexer(inputCol="_x_cat", outputCol="_x_cat_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")
@@ -62,14 +68,14 @@ def fit_churn(train: DataFrame, label: str = "is_churn") -> ChurnModel:
 
 
 def churn_probability(model: ChurnModel, users: DataFrame, out: str = "churn_probability") -> DataFrame:
-    scored = model.pipeline.transform(_numeric(users))
+    scored = model.pipeline.transform(_numeric(_with_average(users)))
     return scored.select(*users.columns, positive_probability().alias(out))
 
 
 def top_factors(model: ChurnModel, users: DataFrame, k: int = 3, key: str = "user_id") -> DataFrame:
     """(user_id, rank, feature, contribution) for the ``k`` features that raise each probability most."""
     names = ALL_FEATURES
-    base = churn_probability(model, users, "_p0")
+    base = churn_probability(model, _with_average(users), "_p0")
     variant = F.posexplode(F.array(*[F.lit(n) for n in names])).alias("_i", "_feature")
     long = base.select("*", variant)
     replaced = long.select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from carttrail import operators
 from carttrail.operators.related import ALSO_BOUGHT_SQL, also_bought
+from carttrail.operators.users import CHURN_FEATURES
 from carttrail.plans import churn, reporting, training
 from tests.helpers import events_df
 from tests.oracle import assert_matches
@@ -50,3 +52,17 @@ def test_present_users_get_the_saved_models_predictions(spark, sf001, tmp_path):
     assert {r.predict_dt for r in now.select("predict_dt").distinct().collect()} == {last}
     stored = churn.stored_churn_predictions(spark, out)
     assert stored.count() == then.count() + now.count() == stored.select("user_id", "predict_dt").distinct().count()
+
+
+def test_the_churn_model_sees_a_crawlers_average_that_the_user_table_cannot_hold(spark, monkeypatch):
+    monkeypatch.setattr(operators.churn, "GBT_CHURN_PARAMS", {"maxIter": 2, "maxDepth": 2, "seed": 42})
+    # made up for the test: only the average tells the two kinds of users apart, and it is NULL for the crawlers
+    rows = spark.range(40).select(
+        F.col("id").alias("user_id"), (F.col("id") % 2).alias("is_churn"), F.lit("phone").alias("top1_category"),
+        *[F.lit(1.0).alias(c) for c in CHURN_FEATURES if c not in ("total_events", "avg_events_per_session")],
+        F.lit(3_000_000).alias("total_events"),
+        F.when(F.col("id") % 2 == 0, F.lit(0)).cast("decimal(8,2)").alias("avg_events_per_session"))
+    model = operators.churn.fit_churn(rows)
+    assert model.baselines["avg_events_per_session"] == 1_500_000
+    leading = operators.churn.top_factors(model, rows.where("is_churn = 1")).where("rank = 1").select("feature").distinct()
+    assert [r.feature for r in leading.collect()] == ["avg_events_per_session"]
