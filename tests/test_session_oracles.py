@@ -40,3 +40,15 @@ def test_matches_sql_on_dirty_copy(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_matches_sql_small(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sf001, sql)
+
+
+def test_events_are_read_in_small_splits_unless_the_session_sets_them(spark, sf01, monkeypatch):
+    kept = spark.conf.get(sessions.SPLIT_CONF, None)
+    monkeypatch.setattr(sessions, "SPLIT_BYTES", 100_000)
+    try:
+        spark.conf.unset(sessions.SPLIT_CONF)
+        assert sessions.load_events(spark, sf01).rdd.getNumPartitions() >= 7
+        spark.conf.set(sessions.SPLIT_CONF, "128m")
+        assert sessions.load_events(spark, sf01).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(sessions.SPLIT_CONF, kept) if kept else spark.conf.unset(sessions.SPLIT_CONF)
