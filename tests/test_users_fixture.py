@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carttrail.operators import users
+from carttrail.plans.users import user_feature_table
 from carttrail.sources.tables import SHOP_EVENTS_SCHEMA
 
 
@@ -40,13 +41,18 @@ def test_profile_values(spark):
     assert u2["is_churn"] == 1
 
 
-def test_a_crawler_with_a_million_events_in_one_session_keeps_its_row(spark):
+def _with_crawler(spark):
+    """The events above and a made-up user with a million events in one session."""
     day = dt.datetime.fromisoformat("2019-10-05 12:00:00")
     crawler = spark.range(1_000_000).select(
         F.col("id").alias("event_id"), F.lit(day).alias("event_time"), F.lit("view").alias("event_type"),
         F.lit(101).cast("long").alias("product_id"), F.lit("phone").alias("category_code"), F.lit("acme").alias("brand"),
         F.lit(100.0).alias("price"), F.lit(9).cast("long").alias("user_id"), F.lit("bot").alias("user_session"))
-    table = users.user_engagement(crawler.unionByName(_events(spark)))
+    return crawler.unionByName(_events(spark))
+
+
+def test_a_crawler_with_a_million_events_in_one_session_keeps_its_row(spark):
+    table = users.user_engagement(_with_crawler(spark))
     assert dict(table.dtypes)["avg_events_per_session"] == "decimal(8,2)"
     rows = {r["user_id"]: r for r in table.collect()}
     # the average, 1000000.00, has more digits than the column
@@ -54,6 +60,16 @@ def test_a_crawler_with_a_million_events_in_one_session_keeps_its_row(spark):
     assert float(rows[1]["avg_events_per_session"]) == 1.33
 
 
+def test_the_stored_user_table_keeps_a_crawler(spark, tmp_path):
+    _with_crawler(spark).write.parquet(str(tmp_path / "shop_events.parquet"))
+    table = user_feature_table(spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert dict(table.dtypes)["avg_events_per_session"] == "decimal(8,2)"
+    rows = {r["user_id"]: r for r in table.collect()}
+    assert set(rows) == {1, 2, 9}
+    assert (rows[9]["total_events"], rows[9]["n_sessions"], rows[9]["avg_events_per_session"]) == (1_000_000, 1, None)
+    assert rows[9]["top1_category"] == "phone" and rows[9]["is_churn"] == 1
+
+
 def test_top_category_ties_to_smallest(spark):
     top = {r["user_id"]: r["top1_category"] for r in users.user_top_category(_events(spark)).collect()}
     assert top == {1: "desk", 2: None}
