@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carttrail.operators.features import FEATURES
-from carttrail.operators.models import fit_gbt, positive_probability, with_vector
+from carttrail.operators.models import fit_gbt, positive_probability, with_numbers
 from carttrail.operators.sampling import add_split
 
 CURVE_SEED = 43
@@ -30,12 +30,12 @@ def fit_calibrated(train: DataFrame) -> PipelineModel:
         fitted = aside = parts
     with ThreadPoolExecutor(max_workers=2) as pool:  # two chains of small independent jobs
         trees, judged = pool.map(fit_gbt, [train, fitted])
-    scored = judged.transform(with_vector(aside, FEATURES)).withColumn("label", F.col("label").cast("double"))
+    scored = judged.transform(with_numbers(aside, FEATURES)).withColumn("label", F.col("label").cast("double"))
     curve = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="buy_prob").fit(scored)
     return PipelineModel(stages=[trees, curve])
 
 
 def calibrated_scores(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """Add ``raw_score``, which the trees give, and ``buy_prob``, the corrected probability."""
-    scored = model.transform(with_vector(sessions, FEATURES)).withColumn("raw_score", positive_probability())
+    scored = model.transform(with_numbers(sessions, FEATURES)).withColumn("raw_score", positive_probability())
     return scored.select(*sessions.columns, "raw_score", "buy_prob")
