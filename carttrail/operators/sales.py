@@ -45,12 +45,14 @@ def purchase_journeys(events: DataFrame) -> DataFrame:
     """One row per purchase: what its user did with the product since buying it last.
 
     Purchases before a row number its journey.  They are counted within blocks of an hour, and each block adds the
-    count of those before it, so that no task holds all rows of a busy user and product.
+    count of those before it, so that no task holds all rows of a busy user and product.  The events are dealt out by
+    these blocks once, which serves both to drop repeated events and to count.
     """
     used = events.where("event_time is not null and product_id is not null")
-    rows = used.groupBy(*[c for c in events.columns if c != "event_id"]).agg(F.min("event_id").alias("event_id"))
+    used = used.withColumn("block", F.expr(f"unix_micros(event_time) div {BLOCK_MICROS}")).repartition(*PAIR, "block")
+    rows = used.groupBy(*[c for c in used.columns if c != "event_id"]).agg(F.min("event_id").alias("event_id"))
     bought = is_type("purchase")
-    rows = (rows.withColumn("bought", bought.cast("int")).withColumn("block", F.expr(f"unix_micros(event_time) div {BLOCK_MICROS}"))
+    rows = (rows.withColumn("bought", bought.cast("int"))
             .withColumn("place", F.expr("cast(unix_micros(event_time) as decimal(38,0)) * 10000000000000000000 + event_id")))
     in_block = Window.partitionBy(*PAIR, "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*PAIR).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

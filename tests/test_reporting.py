@@ -57,3 +57,10 @@ def test_drift_without_a_baseline(spark):
     assert len(rows) == 20 and all(r.distance is None and r.baseline_mean is None for r in rows)
     rows = {r.feature: r for r in drift.feature_drift(events_df(spark, ROWS), "2019-10-01").collect()}
     assert len(rows) == 10 and rows["label"].distance == abs(rows["label"].mean - rows["label"].baseline_mean)
+
+
+def test_journeys_deal_out_whole_events_once(spark):
+    """Dropping repeated events needs no shuffle of its own, by all their columns."""
+    plan = sales.purchase_journeys(events_df(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan
+    assert "hashpartitioning(event_time" not in plan
