@@ -1,7 +1,7 @@
 """Sessions in progress: what is known of a session at each of its events, and whether a purchase follows.
 
 A session may hold a large share of the log, so it is never processed in one
-piece.  Its rows are cut into blocks of one minute.  Running values inside a
+piece.  Its rows are cut into blocks of one hour.  Running values inside a
 block come from a window over that block; each block then gets the totals of the
 blocks before it.  A distinct count grows where a value occurs first, so one
 aggregation finds these places and they join the rows as markers.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carttrail.functions.columns import SESSION, has_session, is_type, non_blank, ratio
 from carttrail.operators.features import FEATURES
 
-BLOCK_SECONDS = 60
+BLOCK_SECONDS = 3600
 _COUNTS = ["n", "v", "c", "np", "nc", "nb"]
 
 
@@ -39,27 +39,27 @@ def purchase_intent(events: DataFrame) -> DataFrame:
     ``label`` is 1 if a purchase comes later in the session.  Events without a time, a session or a type have no row.
     """
     rows = events.where(F.col("event_time").isNotNull() & has_session() & F.col("event_type").isNotNull())
-    rows = rows.withColumn("place", _place())
-    bought = is_type("purchase")
-    price = F.when(F.col("price") > 0, F.col("price"))
-    seen = rows.where(~bought)
-    steps = seen.select(SESSION, "place", "event_id", F.lit(1).alias("n"), is_type("view").cast("int").alias("v"),
-                        is_type("cart").cast("int").alias("c"), price.alias("pmax"), price.alias("pmin"))
-    sales = rows.where(bought).select(SESSION, "place", F.col("place").alias("sale"))
-    steps = (steps.unionByName(_markers(seen), allowMissingColumns=True).unionByName(sales, allowMissingColumns=True)
+    rows = rows.withColumn("place", _place()).withColumn("bought", is_type("purchase"))
+    steps = rows.select(SESSION, "place", "event_id", "bought", is_type("view").cast("int").alias("v"), is_type("cart").cast("int").alias("c"),
+                        F.when(~F.col("bought") & (F.col("price") > 0), F.col("price")).alias("price"))
+    steps = (steps.unionByName(_markers(rows.where("not bought")), allowMissingColumns=True)
              .withColumn("block", F.expr(f"place div 10000000000000000000 div {BLOCK_SECONDS * 1_000_000}")))
+    # Running values and block totals both need every column of these rows, so one shuffle serves both.
+    steps = steps.where("block is not null").repartition(SESSION, "block")
+    is_row = F.col("event_id").isNotNull() & ~F.col("bought")
+    sums = [F.count_if(is_row), *[F.sum(c) for c in _COUNTS[1:]], F.max("price"), F.min("price")]
+    names = [*_COUNTS, "pmax", "pmin"]
 
     # the default frame takes in all rows at the same place, so an event counts its own markers
     here = Window.partitionBy(SESSION, "block").orderBy("place")
-    running = steps.select(SESSION, "block", "place", "event_id", *[F.sum(c).over(here).alias(c) for c in _COUNTS],
-                           F.max("pmax").over(here).alias("pmax"), F.min("pmin").over(here).alias("pmin"))
-    blocks = steps.groupBy(SESSION, "block").agg(*[F.sum(c).alias(c) for c in _COUNTS], F.max("pmax").alias("pmax"),
-                                                 F.min("pmin").alias("pmin"), F.max("sale").alias("sale"))
+    running = steps.select(SESSION, "block", "place", "event_id", is_row.alias("is_row"), *[s.over(here).alias(c) for s, c in zip(sums, names)])
+    blocks = steps.groupBy(SESSION, "block").agg(*[s.alias(c) for s, c in zip(sums, names)],
+                                                 F.max(F.when(F.col("bought"), F.col("place"))).alias("sale"))
     before = Window.partitionBy(SESSION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(SESSION, "block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in _COUNTS],
                            F.max("pmax").over(before).alias("pmax_before"), F.min("pmin").over(before).alias("pmin_before"),
                            F.max("sale").over(Window.partitionBy(SESSION)).alias("last_sale"))
-    found = running.where("event_id is not null").join(blocks, [SESSION, "block"])
+    found = running.where("is_row").join(blocks, [SESSION, "block"])
     out = found.select(
         "event_id", SESSION, *[(F.coalesce(c, F.lit(0)) + F.col(f"{c}_before")).cast("long").alias(c) for c in _COUNTS],
         F.coalesce(F.greatest("pmax", "pmax_before"), F.lit(0.0)).alias("pmax"),

@@ -35,6 +35,17 @@ def test_session_in_progress_by_hand(spark):
         2: (5, 3, 1, 0.2, 2, 1, 2, 9.0, 5.0, 0)}
 
 
+def test_running_values_and_block_totals_share_one_shuffle(spark, capsys):
+    table = progress.purchase_intent(events_df(spark, SESSION_ROWS))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused shuffles before it runs
+    try:
+        table.explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    plan = capsys.readouterr().out
+    assert any("ReusedExchange" in line and "REPARTITION_BY_COL" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_jobs_equal_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
