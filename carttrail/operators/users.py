@@ -253,6 +253,8 @@ def user_feature_table(events: DataFrame, end: str = DEFAULT_END, k: int = 4,
         rfm = rfm_job.result().select("user_id", "r_score", "f_score", "m_score")
         seg = seg_job.result()
     cols = [c for c in profile.columns if c not in ("user_id", "is_churn")]
+    # Every part has a row per user. Spark takes a few columns of a stored table for small and would send them all to every task.
+    top, rfm, seg = [part.hint("merge") for part in (top, rfm, seg)]
     return (profile.join(top, "user_id", "left").join(rfm, "user_id").join(seg, "user_id")
             .select("user_id", *cols, "top1_category", "r_score", "f_score", "m_score",
                     "cluster", "is_churn", F.to_date(F.lit(end)).alias("feature_dt")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carttrail.operators import users
 from carttrail.plans.users import user_feature_table
-from carttrail.sources.tables import SHOP_EVENTS_SCHEMA
+from carttrail.sources.tables import SHOP_EVENTS_SCHEMA, read_shop_events
 
 
 def _events(spark):
@@ -107,3 +107,10 @@ def test_segments_are_a_kmeans_fixed_point(spark, sf01):
                 other = sum((p[i] - centre[i]) ** 2 for i in range(3))
                 assert own <= other + 1e-6 * max(1.0, other)
     assert set(pts) <= {0, 1, 2, 3}
+
+
+def test_no_table_with_a_row_per_user_is_sent_to_every_task(spark, sf001, capsys):
+    users.user_feature_table(read_shop_events(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [user_id" in plan
+    assert "BroadcastHashJoin [user_id" not in plan
